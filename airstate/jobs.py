@@ -19,7 +19,7 @@ from airstate.operators import records as R
 from airstate.operators import sessions as S
 from airstate.operators import timeline as TL
 from airstate.operators.documents import window_records
-from airstate.operators.latest import latest_per_aircraft
+from airstate.operators.latest import latest_per_aircraft as latest_rows
 from airstate.operators.observations import distinct_rows, in_window, rolling
 from airstate.plans import exports as E
 from airstate.plans import reports as P
@@ -31,7 +31,7 @@ WINDOW_END = "2026-04-03T00:00:00Z"
 # End of the recorded period: reference instant and end of open sessions.
 AS_OF = "2026-05-01T00:00:00Z"
 # Live snapshot instant and rolling age for the live document.
-LIVE_AS_OF = "2026-04-15T12:00:00Z"
+LIVE_AS_OF = "2026-04-14T12:00:00Z"
 LIVE_MAX_AGE_SECONDS = 3600
 # Replays: local days of the whole period in a zone with daylight saving.
 TZ = "America/New_York"
@@ -70,9 +70,9 @@ def rolling_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_rows(rolling(t.observations, LIVE_AS_OF, LIVE_MAX_AGE_SECONDS))
 
 
-def latest_per_aircraft_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_per_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
-    return latest_per_aircraft(in_window(t.observations, WINDOW_START, WINDOW_END)).select(
+    return latest_rows(in_window(t.observations, WINDOW_START, WINDOW_END)).select(
         *OBSERVATION_COLUMNS)
 
 
@@ -241,3 +241,31 @@ def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_aircraft_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_aircraft_per_day(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF)
+
+
+def _ts_sql(value) -> str:
+    from airstate.functions.timefmt import to_micros
+
+    return f"make_timestamptz(CAST({to_micros(value)} AS BIGINT))"
+
+
+def sql_params() -> dict[str, str]:
+    """The parameters above as DuckDB literals, for the SQL in ``airstate.sql``."""
+    from airstate.functions.timefmt import to_micros
+
+    live_lower = to_micros(LIVE_AS_OF) - LIVE_MAX_AGE_SECONDS * 1_000_000
+    return {
+        "window_start": _ts_sql(WINDOW_START),
+        "window_end": _ts_sql(WINDOW_END),
+        "as_of": _ts_sql(AS_OF),
+        "live_as_of": _ts_sql(LIVE_AS_OF),
+        "live_lower": f"make_timestamptz(CAST({live_lower} AS BIGINT))",
+        "tz": f"'{TZ}'",
+        "first_date": f"DATE '{FIRST_DATE}'",
+        "last_date": f"DATE '{LAST_DATE}'",
+        "replay_date": f"DATE '{REPLAY_DATE}'",
+        "tick_start": _ts_sql(TICK_START),
+        "tick_end": _ts_sql(TICK_END),
+        "refresh_us": str(int(REFRESH_SECONDS * 1_000_000)),
+        "tick_count": str(TL.tick_count(TICK_START, TICK_END, REFRESH_SECONDS)),
+    }
