@@ -11,6 +11,8 @@ Each job is a thin call of a plan in ``airstate.plans`` or an operator in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,11 @@ from airstate.operators.latest import latest_per_aircraft as latest_rows
 from airstate.operators.observations import distinct_rows, in_window, rolling
 from airstate.plans import exports as E
 from airstate.plans import reports as P
+from airstate.sinks.documents import read_documents, write_documents
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables
+from airstate.workspace import new_folder
+
+log = logging.getLogger("airstate")
 
 # One day of traffic, for window queries.
 WINDOW_START = "2026-04-02T00:00:00Z"
@@ -200,8 +206,30 @@ def session_finalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   TZ, PREFIX)
 
 
+def _persist(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it
+    back, so files and the returned rows come from one computation."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def session_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX)
+    """Whole-session documents of every session, written as files."""
+    docs = _persist(E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX)
+                    .withColumn("started_at", F.col("window_start")), "session_export")
+    write_documents(docs, new_folder(spark, "session_export_files"))
+    return docs.select(*E.SESSION_DOCUMENT_COLUMNS)
+
+
+def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole-session documents to a folder and read back the files
+    written: one row per name, the later-started session winning a clash."""
+    docs = E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX).withColumn(
+        "started_at", F.col("window_start"))
+    folder = new_folder(spark, "document_sink")
+    write_documents(docs, folder)
+    return read_documents(spark, folder)
 
 
 def live_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,13 +242,24 @@ def rolling_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historical_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.historical_replay(read_tables(spark, tables_dir), REPLAY_DATE, TZ, AS_OF, PREFIX).select(
-        *E.SESSION_DOCUMENT_COLUMNS)
+    """Replay one local date: documents of its non-empty session windows,
+    written as files, with the number of sessions found and written logged."""
+    t = read_tables(spark, tables_dir)
+    docs = _persist(E.historical_replay(t, REPLAY_DATE, TZ, AS_OF, PREFIX), "historical_replay")
+    write_documents(docs, new_folder(spark, "historical_replay_files"))
+    found = S.day_windows(t.sessions, REPLAY_DATE, REPLAY_DATE, TZ, AS_OF).count()
+    log.info("replay of %s (%s): %d session(s) found, %d document(s) written",
+             REPLAY_DATE, TZ, found, docs.count())
+    return docs.select(*E.SESSION_DOCUMENT_COLUMNS)
 
 
 def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.historical_backfill(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF,
-                                 PREFIX).select("day", *E.SESSION_DOCUMENT_COLUMNS)
+    """Replay every local date of the period in one run, written as files
+    grouped by day."""
+    docs = _persist(E.historical_backfill(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ,
+                                          AS_OF, PREFIX), "historical_backfill")
+    write_documents(docs, new_folder(spark, "historical_backfill_files"), group="day")
+    return docs.select("day", *E.SESSION_DOCUMENT_COLUMNS)
 
 
 def replay_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
