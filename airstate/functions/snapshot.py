@@ -9,7 +9,9 @@ exported document unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The twelve data keys a snapshot may carry, in the order of the stored columns.
@@ -18,10 +20,6 @@ DATA_KEYS = (
     "speed", "heading", "vertical_rate", "lat", "lon", "squawk",
 )
 
-# JSON texts of values that count as missing for text fields: null, empty
-# string, false, empty array and empty object (numeric zeros are tested by value).
-FALSY_JSON = ("null", '""', "false", "[]", "{}")
-
 # A string that reads wholly as a decimal number (used for lat and lon).
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -38,72 +36,103 @@ def snapshot_value(snap: Column, key: str) -> Column:
     return F.when(~F.is_variant_null(v), v)
 
 
-def _json_text(v: Column) -> Column:
-    return F.to_json(v)
+NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def key_columns(v: Column) -> dict[str, Column]:
+    """The parts of one snapshot key ``v`` (a VARIANT, null when missing or
+    JSON null) that the fallback rules need, so each is extracted once per
+    row: its type name (``t``: STRING, BOOLEAN, a numeric type, ARRAY<..>,
+    OBJECT<..>), its text for scalars (``s``), its value as a double for
+    numbers (``d``) and its compact JSON text for arrays and objects (``j``).
+
+    Each extraction runs only where the type allows it: a failed
+    string-to-double attempt costs far more than the test.
+    """
+    t = F.schema_of_variant(v)
+    numeric = t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
+    container = t.startswith("ARRAY") | t.startswith("OBJECT")
+    return {
+        "t": t,
+        "s": F.when(~container, F.try_variant_get(v, "$", "string")),
+        "d": F.when(numeric, F.try_variant_get(v, "$", "double")),
+        "j": F.when(container, F.to_json(v)),
+    }
+
+
+def with_keys(df: DataFrame, snap: str, keys: Sequence[str], with_variant: Sequence[str] = ()) -> DataFrame:
+    """Add ``_t_<key>``, ``_s_<key>``, ``_d_<key>`` and ``_j_<key>`` for each
+    snapshot key (and the value itself as ``_v_<key>``), in two projections so
+    each key is looked up once per row."""
+    values = df.select("*", *[snapshot_value(F.col(snap), k).alias(f"_v_{k}") for k in keys])
+    parts = []
+    for key in keys:
+        for part, col in key_columns(F.col(f"_v_{key}")).items():
+            parts.append(col.alias(f"_{part}_{key}"))
+    return values.select("*", *parts)
+
 
+def key_drop_columns(keys: Sequence[str]) -> list[str]:
+    return [f"_{p}_{k}" for k in keys for p in ("t", "s", "d", "j", "v")]
 
-def snapshot_text(snap: Column, key: str) -> Column:
-    """Text fallback value of ``key``.
+
+def _parts(key: str) -> tuple[Column, Column, Column, Column]:
+    return F.col(f"_t_{key}"), F.col(f"_s_{key}"), F.col(f"_d_{key}"), F.col(f"_j_{key}")
+
+
+def snapshot_text(key: str) -> Column:
+    """Text fallback value of ``key`` (from ``with_keys`` columns).
 
     A JSON string is taken unchanged and any other value as its compact JSON
     text. Values that are missing or falsy (``""``, ``0``, ``0.0``, ``false``,
     ``[]``, ``{}``, JSON null) give null, while the string ``"0"`` is kept.
     """
-    v = snapshot_value(snap, key)
-    j = _json_text(v)
-    is_str = j.startswith('"')
-    text = F.when(is_str, F.try_variant_get(v, "$", "string")).otherwise(j)
-    is_zero = (~is_str) & (F.try_variant_get(v, "$", "double") == F.lit(0.0))
-    falsy = j.isNull() | j.isin(*FALSY_JSON) | F.coalesce(is_zero, F.lit(False))
+    t, s, d, j = _parts(key)
+    text = F.coalesce(j, s)
+    no = F.lit(False)
+    falsy = (
+        text.isNull()
+        | F.coalesce((t == "STRING") & (s == ""), no)
+        | F.coalesce((t == "BOOLEAN") & (s == "false"), no)
+        | F.coalesce(j.isin("[]", "{}"), no)
+        | F.coalesce(d == F.lit(0.0), no)
+    )
     return F.when(~falsy, text)
 
 
-def is_json_number(v: Column) -> Column:
-    """True when the VARIANT holds a JSON number."""
-    return _json_text(v).rlike("^[-0-9]")
-
-
-def snapshot_number(snap: Column, key: str) -> Column:
+def snapshot_number(key: str) -> Column:
     """Numeric fallback value of ``key`` as DOUBLE: JSON numbers only."""
-    v = snapshot_value(snap, key)
-    return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
+    return F.col(f"_d_{key}")
 
 
-def snapshot_coordinate(snap: Column, key: str) -> Column:
+def snapshot_coordinate(key: str) -> Column:
     """Coordinate fallback of ``key``: a JSON number, or a string that reads
     wholly as a decimal number, as DOUBLE."""
-    v = snapshot_value(snap, key)
-    s = F.try_variant_get(v, "$", "string")
-    is_str = _json_text(v).startswith('"')
-    from_string = F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
-    return (
-        F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
-        .when(is_str, from_string)
-    )
+    t, s, d, _ = _parts(key)
+    from_string = F.when((t == "STRING") & s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
+    return F.coalesce(d, from_string)
 
 
-def text_fallback(col: Column, snap: Column, key: str) -> Column:
+def text_fallback(col: Column, key: str) -> Column:
     """Stored text column when non-null and not empty, else the snapshot's
     text value. A blank stored value counts as present."""
-    return F.when(col.isNotNull() & (col != F.lit("")), col).otherwise(
-        snapshot_text(snap, key)
-    )
+    return F.when(col.isNotNull() & (col != F.lit("")), col).otherwise(snapshot_text(key))
 
 
-def number_fallback(col: Column, snap: Column, key: str) -> Column:
+def number_fallback(col: Column, key: str) -> Column:
     """Stored numeric column when non-null (zero is kept), else the
     snapshot's JSON number, as DOUBLE."""
-    return F.coalesce(col.cast("double"), snapshot_number(snap, key))
+    return F.coalesce(col.cast("double"), snapshot_number(key))
 
 
-def coordinate_fallback(col: Column, snap: Column, key: str) -> Column:
-    return F.coalesce(col.cast("double"), snapshot_coordinate(snap, key))
+def coordinate_fallback(col: Column, key: str) -> Column:
+    return F.coalesce(col.cast("double"), snapshot_coordinate(key))
 
 
-def variant_fallback(col: Column, snap: Column, key: str) -> Column:
+def variant_fallback(col: Column, key: str) -> Column:
     """Stored column when non-null, else the snapshot value of any JSON type,
-    as VARIANT, for exported documents."""
-    return F.coalesce(col.cast("variant"), snapshot_value(snap, key))
+    as VARIANT (needs ``_v_<key>``), for exported documents."""
+    return F.coalesce(col.cast("variant"), F.col(f"_v_{key}"))
 
 
 def snapshot_problem(text: Column) -> Column:

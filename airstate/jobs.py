@@ -26,7 +26,7 @@ from airstate.operators.observations import distinct_rows, in_window, rolling
 from airstate.plans import exports as E
 from airstate.plans import reports as P
 from airstate.sinks.documents import read_documents, write_documents
-from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables
+from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables, spread
 from airstate.workspace import new_folder
 
 log = logging.getLogger("airstate")
@@ -84,12 +84,12 @@ def latest_per_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aircraft_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
-    return distinct_rows(R.aircraft_records(t.observations, AS_OF))
+    return distinct_rows(R.aircraft_records(spread(t.observations), AS_OF))
 
 
 def snapshot_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
-    return distinct_rows(R.resolved_fields(t.observations))
+    return distinct_rows(R.resolved_fields(spread(t.observations)))
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def observation_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir)
-    recs = R.aircraft_records(t.observations, AS_OF, drop_empty=False)
+    recs = R.aircraft_records(spread(t.observations), AS_OF, drop_empty=False)
     return distinct_rows(recs.select("id", "lat", "lon", "seen_pos"))
 
 

@@ -44,9 +44,11 @@ def _ref_column(ref) -> Column:
     return ref if isinstance(ref, Column) else instant(ref)
 
 
-def with_snapshot(df: DataFrame) -> DataFrame:
-    """Add the parsed snapshot as a VARIANT column."""
-    return df.withColumn(_SNAP, S.parse_snapshot(F.col("snapshot")))
+def with_snapshot(df: DataFrame, keys=S.DATA_KEYS) -> DataFrame:
+    """Parse the snapshot once per row and extract the parts of each key the
+    fallback rules use, as columns of their own, so no key is read twice."""
+    parsed = df.withColumn(_SNAP, S.parse_snapshot(F.col("snapshot")))
+    return S.with_keys(parsed, _SNAP, keys)
 
 
 def resolved_fields(df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
@@ -54,36 +56,36 @@ def resolved_fields(df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     to the same snapshot key: text fields when the column is null or empty,
     numeric fields when it is null. Nothing is trimmed or case-changed."""
     parsed = with_snapshot(df)
-    snap = F.col(_SNAP)
     cols = [F.col(c) for c in keep]
-    cols += [S.text_fallback(F.col(c), snap, c).alias(c) for c in TEXT_FIELDS]
-    cols += [S.number_fallback(F.col(c), snap, c).alias(c) for c in NUMBER_FIELDS]
-    cols += [S.coordinate_fallback(F.col(c), snap, c).alias(c) for c in COORDINATE_FIELDS]
+    cols += [S.text_fallback(F.col(c), c).alias(c) for c in TEXT_FIELDS]
+    cols += [S.number_fallback(F.col(c), c).alias(c) for c in NUMBER_FIELDS]
+    cols += [S.coordinate_fallback(F.col(c), c).alias(c) for c in COORDINATE_FIELDS]
     return parsed.select(*cols)
 
 
-def _record_parts(snap: Column, ref: Column) -> dict[str, Column]:
-    icao = S.text_fallback(F.col("icao"), snap, "icao")
-    lat = S.coordinate_fallback(F.col("lat"), snap, "lat")
-    lon = S.coordinate_fallback(F.col("lon"), snap, "lon")
+def _record_parts(ref: Column, document: bool) -> dict[str, Column]:
+    icao = S.text_fallback(F.col("icao"), "icao")
+    lat = S.coordinate_fallback(F.col("lat"), "lat")
+    lon = S.coordinate_fallback(F.col("lon"), "lon")
     seen = round_tenths(age_micros(F.col("captured_at"), ref))
     has_pos = lat.isNotNull() & lon.isNotNull()
     parts = {
         "hex": F.lower(F.coalesce(icao, F.lit(""))),
         "type": F.lit(RECORD_TYPE),
-        "flight": clean_callsign(S.text_fallback(F.col("callsign"), snap, "callsign")),
-        "r": S.text_fallback(F.col("registration"), snap, "registration"),
-        "t": S.text_fallback(F.col("type_code"), snap, "type_code"),
-        "desc": clean_desc(S.text_fallback(F.col("type_desc"), snap, "type_desc")),
-        "squawk": S.text_fallback(F.col("squawk"), snap, "squawk"),
+        "flight": clean_callsign(S.text_fallback(F.col("callsign"), "callsign")),
+        "r": S.text_fallback(F.col("registration"), "registration"),
+        "t": S.text_fallback(F.col("type_code"), "type_code"),
+        "desc": clean_desc(S.text_fallback(F.col("type_desc"), "type_desc")),
+        "squawk": S.text_fallback(F.col("squawk"), "squawk"),
         "seen": seen,
         "lat": F.when(has_pos, lat),
         "lon": F.when(has_pos, lon),
         "seen_pos": F.when(has_pos, F.coalesce(seen, F.lit(0.0))),
     }
     for key, field in NUMBER_KEYS:
-        parts[key] = S.number_fallback(F.col(field), snap, field)
-        parts["_v_" + key] = S.variant_fallback(F.col(field), snap, field)
+        parts[key] = S.number_fallback(F.col(field), field)
+        if document:
+            parts["_v_" + key] = S.variant_fallback(F.col(field), field)
     return parts
 
 
@@ -99,7 +101,7 @@ def aircraft_records(df: DataFrame, ref, keep: Sequence[str] = ("id",),
     as it is. With ``drop_empty``, records with an empty hex are left out.
     """
     parsed = with_snapshot(df)
-    parts = _record_parts(F.col(_SNAP), _ref_column(ref))
+    parts = _record_parts(_ref_column(ref), document)
     cols = [F.col(c) for c in keep] + [parts[c].alias(c) for c in RECORD_COLUMNS]
     if document:
         fields = []
@@ -113,12 +115,8 @@ def aircraft_records(df: DataFrame, ref, keep: Sequence[str] = ("id",),
     return out
 
 
-def hex_of(df: DataFrame) -> Column:
-    """Expression for the exported hex of a row of ``df`` (needs ``_snap``)."""
-    return F.lower(F.coalesce(S.text_fallback(F.col("icao"), F.col(_SNAP), "icao"), F.lit("")))
-
-
 def with_hex(df: DataFrame) -> DataFrame:
     """Add the exported ``hex`` of each observation ('' when no address)."""
-    parsed = with_snapshot(df)
-    return parsed.withColumn("hex", hex_of(parsed)).drop(_SNAP)
+    parsed = with_snapshot(df, keys=("icao",))
+    hex_col = F.lower(F.coalesce(S.text_fallback(F.col("icao"), "icao"), F.lit("")))
+    return parsed.withColumn("hex", hex_col).drop(_SNAP, *S.key_drop_columns(("icao",)))

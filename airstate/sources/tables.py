@@ -86,6 +86,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.option("basePath", tables_dir).parquet(glob)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before
+    CPU-heavy per-row work. A large table already scans as many splits and is
+    returned unchanged; a table stored as a few unsplittable files would
+    otherwise be parsed by a few tasks."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 @dataclass(frozen=True)
 class Tables:
     """The three recorder tables as DataFrames."""
