@@ -308,3 +308,37 @@ def sql_params() -> dict[str, str]:
         "refresh_us": str(int(REFRESH_SECONDS * 1_000_000)),
         "tick_count": str(TL.tick_count(TICK_START, TICK_END, REFRESH_SECONDS)),
     }
+
+
+def latest_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the latest-state upsert stream over the observations until all
+    available files are processed, and return the state table."""
+    from airstate.streaming.latest_state import read_state, start_latest_state
+
+    folder = new_folder(spark, "latest_state")
+    query = start_latest_state(spark, tables_dir, f"{folder}/state", f"{folder}/checkpoint",
+                               max_files_per_trigger=1)
+    query.awaitTermination()
+    return read_state(spark, f"{folder}/state")
+
+
+# Live export stream: hourly polling over the period, a week of ticks per file.
+LIVE_STREAM_REFRESH_SECONDS = 3600
+LIVE_STREAM_MAX_AGE_SECONDS = 3600
+
+
+def live_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live exporter as a stream over the period's ticks and return
+    the output folder: file_name, body and the tick of its last write."""
+    from airstate.streaming.live import LiveSettings, exported_files, start_live_export, write_tick_files
+
+    folder = new_folder(spark, "live_export")
+    settings = LiveSettings(
+        tables_dir=tables_dir, output_dir=f"{folder}/out", state_dir=f"{folder}/state",
+        tick_start=TICK_START, tick_end=TICK_END, refresh_seconds=LIVE_STREAM_REFRESH_SECONDS,
+        max_age_seconds=LIVE_STREAM_MAX_AGE_SECONDS, tz=TZ, prefix=PREFIX, latest_name=LATEST_NAME,
+    )
+    write_tick_files(spark, settings, f"{folder}/ticks", ticks_per_file=24 * 7)
+    start_live_export(spark, settings, f"{folder}/ticks", f"{folder}/checkpoint",
+                      ticks_per_trigger=3).awaitTermination()
+    return exported_files(spark, settings)
