@@ -12,9 +12,11 @@ observation.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from zoneinfo import ZoneInfo
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ def _stamps(micros: pd.Series, zones: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Ship this module's functions to Python workers by value, so the UDF runs
+# where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _stamp_udf = F.pandas_udf(_stamps, T.StringType())
 
 

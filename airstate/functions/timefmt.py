@@ -84,6 +84,33 @@ def round_tenths(us: Column) -> Column:
     return (tenths + F.when(up, 1).otherwise(0)) / F.lit(10.0)
 
 
+def with_rounded_tenths(df, us: str, out: str):
+    """``df`` with column ``out`` = ``round_tenths`` of column ``us``, built
+    in small projections so each intermediate value is computed once and the
+    expression trees stay small for the optimizer."""
+    u = F.col(us)
+    a = df.select("*", (u / F.lit(1e6)).alias("_rt_x"),
+                  F.floor(u / F.lit(100_000)).cast("long").alias("_rt_tenths"))
+    x = F.col("_rt_x")
+    b = a.select("*", (x * F.lit(134217729.0)).alias("_rt_c"), (x * F.lit(1e6)).alias("_rt_p"))
+    c = F.col("_rt_c")
+    d = b.select("*", (c - (c - x)).alias("_rt_hi"))
+    hi, p = F.col("_rt_hi"), F.col("_rt_p")
+    e = d.select("*", ((p - u.cast("double")) + ((hi * F.lit(1e6) - p) + (x - hi) * F.lit(1e6))).alias("_rt_dir"),
+                 (u - F.col("_rt_tenths") * F.lit(100_000)).alias("_rt_rest"))
+    rest, direction, tenths = F.col("_rt_rest"), F.col("_rt_dir"), F.col("_rt_tenths")
+    up = (
+        F.when(rest > 50_000, True)
+        .when(rest < 50_000, False)
+        .when(direction > 0, True)
+        .when(direction < 0, False)
+        .otherwise(tenths % 2 == 1)
+    )
+    rounded = (tenths + F.when(up, 1).otherwise(0)) / F.lit(10.0)
+    return e.select("*", rounded.alias(out)).drop("_rt_x", "_rt_tenths", "_rt_c", "_rt_p", "_rt_hi",
+                                                  "_rt_dir", "_rt_rest")
+
+
 def seen_seconds(ts: Column, ref: Column) -> Column:
     """Age of an observation at ``ref`` as exported: seconds, clamped at 0,
     rounded to one decimal; null when ``ts`` is null."""

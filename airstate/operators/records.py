@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions import snapshot as S
 from airstate.functions.text import clean_callsign, clean_desc
-from airstate.functions.timefmt import age_micros, instant, round_tenths
+from airstate.functions.timefmt import age_micros, instant, with_rounded_tenths
 
 RECORD_TYPE = "adsb_icao"
 
@@ -63,29 +63,37 @@ def resolved_fields(df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     return parsed.select(*cols)
 
 
-def _record_parts(ref: Column, document: bool) -> dict[str, Column]:
-    icao = S.text_fallback(F.col("icao"), "icao")
-    lat = S.coordinate_fallback(F.col("lat"), "lat")
-    lon = S.coordinate_fallback(F.col("lon"), "lon")
-    seen = round_tenths(age_micros(F.col("captured_at"), ref))
+def _resolved_stage(parsed: DataFrame, ref: Column, document: bool) -> DataFrame:
+    """Resolved fields and the age in microseconds as columns of their own."""
+    cols = [S.text_fallback(F.col(c), c).alias("_r_" + c) for c in TEXT_FIELDS]
+    cols += [S.number_fallback(F.col(c), c).alias("_r_" + c) for c in NUMBER_FIELDS]
+    cols += [S.coordinate_fallback(F.col(c), c).alias("_r_" + c) for c in COORDINATE_FIELDS]
+    cols.append(age_micros(F.col("captured_at"), ref).alias("_age_us"))
+    if document:
+        cols += [S.variant_fallback(F.col(c), c).alias("_rv_" + c) for c in NUMBER_FIELDS]
+    return parsed.select("*", *cols)
+
+
+def _record_parts(document: bool) -> dict[str, Column]:
+    lat, lon, seen = F.col("_r_lat"), F.col("_r_lon"), F.col("_seen")
     has_pos = lat.isNotNull() & lon.isNotNull()
     parts = {
-        "hex": F.lower(F.coalesce(icao, F.lit(""))),
+        "hex": F.lower(F.coalesce(F.col("_r_icao"), F.lit(""))),
         "type": F.lit(RECORD_TYPE),
-        "flight": clean_callsign(S.text_fallback(F.col("callsign"), "callsign")),
-        "r": S.text_fallback(F.col("registration"), "registration"),
-        "t": S.text_fallback(F.col("type_code"), "type_code"),
-        "desc": clean_desc(S.text_fallback(F.col("type_desc"), "type_desc")),
-        "squawk": S.text_fallback(F.col("squawk"), "squawk"),
+        "flight": clean_callsign(F.col("_r_callsign")),
+        "r": F.col("_r_registration"),
+        "t": F.col("_r_type_code"),
+        "desc": clean_desc(F.col("_r_type_desc")),
+        "squawk": F.col("_r_squawk"),
         "seen": seen,
         "lat": F.when(has_pos, lat),
         "lon": F.when(has_pos, lon),
         "seen_pos": F.when(has_pos, F.coalesce(seen, F.lit(0.0))),
     }
     for key, field in NUMBER_KEYS:
-        parts[key] = S.number_fallback(F.col(field), field)
+        parts[key] = F.col("_r_" + field)
         if document:
-            parts["_v_" + key] = S.variant_fallback(F.col(field), field)
+            parts["_v_" + key] = F.col("_rv_" + field)
     return parts
 
 
@@ -99,9 +107,13 @@ def aircraft_records(df: DataFrame, ref, keep: Sequence[str] = ("id",),
     ``document``, also a ``record`` struct in document key order whose four
     numeric keys are VARIANT, so a snapshot value such as "ground" is exported
     as it is. With ``drop_empty``, records with an empty hex are left out.
+
+    The record is built in a few projections (parsed snapshot, key parts,
+    resolved fields, age, record) so every value is computed once per row.
     """
-    parsed = with_snapshot(df)
-    parts = _record_parts(_ref_column(ref), document)
+    staged = _resolved_stage(with_snapshot(df), _ref_column(ref), document)
+    staged = with_rounded_tenths(staged, "_age_us", "_seen")
+    parts = _record_parts(document)
     cols = [F.col(c) for c in keep] + [parts[c].alias(c) for c in RECORD_COLUMNS]
     if document:
         fields = []
@@ -109,7 +121,7 @@ def aircraft_records(df: DataFrame, ref, keep: Sequence[str] = ("id",),
             src = parts["_v_" + c] if ("_v_" + c) in parts else parts[c]
             fields.append(src.alias(c))
         cols.append(F.struct(*fields).alias("record"))
-    out = parsed.select(*cols)
+    out = staged.select(*cols)
     if drop_empty:
         out = out.where(F.col("hex") != F.lit(""))
     return out

@@ -205,5 +205,8 @@ def session_finalisation(tables: Tables, tick_start, tick_end, refresh_seconds:
     session closed or was replaced: window from the session start up to that
     tick (``ended_at`` is ignored, so rows of the next session may be in)."""
     writes = live_writes(tables, tick_start, tick_end, refresh_seconds, tz, prefix, False)
-    finals = writes.where(F.col("kind") == "final")
+    # A few rows per session, derived from the whole tick timeline: kept in
+    # memory so the size check and the joins that read them do not recompute
+    # the timeline.
+    finals = writes.where(F.col("kind") == "final").cache()
     return finalisation_documents(tables, finals)

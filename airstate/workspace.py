@@ -34,3 +34,4 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job, under the shared folder."""
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
