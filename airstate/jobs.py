@@ -128,11 +128,11 @@ def hex_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aircraft_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import Window
+    """The window's records numbered newest first, as the document lists them."""
+    from airstate.operators.ordering import global_row_number
 
-    recs = window_aircraft_records(spark, tables_dir)
-    w = Window.orderBy(F.col("captured_at").desc(), F.col("icao").asc_nulls_last())
-    return recs.select("icao", "hex", "captured_at", F.row_number().over(w).cast("int").alias("position"))
+    recs = window_aircraft_records(spark, tables_dir).select("icao", "hex", "captured_at")
+    return global_row_number(recs, [F.col("captured_at").desc(), F.col("icao").asc_nulls_last()])
 
 
 def current_session(spark: SparkSession, tables_dir: str) -> DataFrame:

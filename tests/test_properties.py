@@ -45,3 +45,15 @@ def test_older_row_changes_nothing(spark, data):
     # An older row for a group that already has a latest row.
     older = dict(icao=timed[0]["icao"], captured_at=BASE - dt.timedelta(days=1), id=10_000)
     assert _latest(spark, keyed) == _latest(spark, keyed + [older])
+
+
+def test_global_row_number_matches_sorted_order(spark):
+    from pyspark.sql import functions as F
+
+    from airstate.operators.ordering import global_row_number
+
+    values = [(i % 97, i) for i in range(2000)]
+    df = spark.createDataFrame(values, "a int, b int")
+    got = global_row_number(df, [F.col("a").desc(), F.col("b")], partitions=7).collect()
+    order = sorted(values, key=lambda v: (-v[0], v[1]))
+    assert sorted((r.position, r.a, r.b) for r in got) == [(i + 1, a, b) for i, (a, b) in enumerate(order)]
