@@ -15,14 +15,13 @@ equi-join on the bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
-# Largest bucketed window table that is broadcast (about 100 bytes a row).
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest bucketed window table that is broadcast (about 80 bytes a row, so
+# at most about 40 MB sent to each executor).
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -73,12 +72,3 @@ def join_windows(rows: DataFrame, windows: DataFrame, ts: str,
     out = left.join(right, cond, how)
     return out.drop("_bucket", "_wbucket")
 
-
-def count_in_windows(rows: DataFrame, windows: DataFrame, ts: str, keys: Sequence[str],
-                     distinct: str = "id", name: str = "n", **kw) -> DataFrame:
-    """Per window (``keys``), the number of distinct ``distinct`` values of
-    rows in it; windows without rows are not listed (left-join the result
-    back and coalesce to 0)."""
-    joined = join_windows(rows.select(distinct, ts), windows.select(*keys, "window_start", "window_end"),
-                          ts, **kw)
-    return joined.groupBy(*keys).agg(F.count_distinct(distinct).alias(name))

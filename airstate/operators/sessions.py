@@ -3,12 +3,12 @@ windows.
 
 Sessions are a small dimension table (about one row per receiver restart).
 They are joined to time-indexed rows through ``intervals.join_windows``;
-nothing here is collected to the driver.
+nothing here is collected to the Spark driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.timefmt import day_bounds, instant, to_date
@@ -143,11 +143,6 @@ def session_overlaps(sessions: DataFrame, as_of) -> DataFrame:
     )
 
 
-def named_sessions(sessions: DataFrame, file_name: Column) -> DataFrame:
-    """Sessions with a computed ``file_name`` column (small table)."""
-    return sessions.select("id", "started_at", "ended_at", file_name.alias("file_name"))
-
-
 def message_count(messages: DataFrame | None, as_of=None) -> DataFrame:
     """Total messages as the live document reports it: distinct ids over the
     whole table, whatever their ``received_at``; with ``as_of``, only those

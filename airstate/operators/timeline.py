@@ -2,7 +2,7 @@
 
 Ticks are ``tick_start + k * refresh`` for ``k = 0, 1, ...`` up to and
 including ``tick_end``. They are generated with ``spark.range`` (distributed,
-never listed on the driver). The session active at each tick is found with
+never listed on the Spark driver). The session active at each tick is found with
 the bucketed range join, and the previous tick's session with an equi-join
 on ``k - 1`` rather than a ``lag`` over a single, unpartitioned window, so a
 timeline of millions of ticks still spreads over the cluster.
@@ -128,9 +128,10 @@ def missed_sessions(sessions: DataFrame, timeline: DataFrame, tick_start, tick_e
 
 def name_writes(writes: DataFrame, sessions_named: DataFrame, latest_name: str) -> DataFrame:
     """Attach ``file_name``: the session's live file name, or ``latest_name``
-    for 'latest' writes."""
+    for 'latest' writes. ``sessions_named`` is small (one row per session);
+    callers pass it through ``broadcast_if_small``."""
     named = writes.join(
-        F.broadcast(sessions_named.select(F.col("id").alias("session_id"), "file_name", "started_at")),
+        sessions_named.select(F.col("id").alias("session_id"), "file_name", "started_at"),
         "session_id", "left",
     )
     fname: Column = F.when(F.col("kind") == "latest", F.lit(latest_name)).otherwise(F.col("file_name"))

@@ -2,7 +2,7 @@
 per-day activity, replay accounting and the session timeline.
 
 All are aggregations or joins over whole tables, planned by Catalyst; the
-only driver-side work is building literal parameters.
+only work on the Spark driver is building literal parameters.
 """
 
 from __future__ import annotations

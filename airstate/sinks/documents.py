@@ -2,10 +2,10 @@
 
 Executors write every document body (plus one newline) into a staging
 folder inside the target, partitioned by name, one part file per name.
-The driver then moves each part file onto ``<target>/[<group>/]<file_name>``
+The Spark driver then moves each part file onto ``<target>/[<group>/]<file_name>``
 with an overwriting rename, which replaces a same-named file in one step and
 leaves every other file alone, and finally removes the staging folder it
-made. No document body passes through the driver: it only renames files.
+made. No document body passes through the Spark driver: it only renames files.
 
 When several documents of one group share a name, the one with the greatest
 order key (by default the later ``started_at``, then the higher
