@@ -256,9 +256,16 @@ def historical_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every local date of the period in one run, written as files
     grouped by day."""
-    docs = _persist(E.historical_backfill(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ,
-                                          AS_OF, PREFIX), "historical_backfill")
+    t = read_tables(spark, tables_dir)
+    docs = _persist(E.historical_backfill(t, FIRST_DATE, LAST_DATE, TZ, AS_OF, PREFIX), "historical_backfill")
     write_documents(docs, new_folder(spark, "historical_backfill_files"), group="day")
+    windows = S.day_windows(t.sessions, FIRST_DATE, LAST_DATE, TZ, AS_OF)
+    days = S.local_days(spark, FIRST_DATE, LAST_DATE, TZ, AS_OF)
+    # One summary row per replayed date, as the replay reports after a run.
+    for row in P.written_summary(docs, windows, days).orderBy("day").collect():
+        log.info("replay %s: %d session(s) found, %d document(s) written, %d aircraft, %d messages",
+                 row.day, row.sessions_found, row.documents_written, row.aircraft_written,
+                 row.messages_written)
     return docs.select("day", *E.SESSION_DOCUMENT_COLUMNS)
 
 

@@ -139,6 +139,21 @@ def export_summary(tables: Tables, first_date, last_date, tz: str, as_of) -> Dat
     )
 
 
+def written_summary(docs: DataFrame, windows: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day, from replay documents already computed and the replay windows:
+    sessions found, documents written, and aircraft and messages in them."""
+    found = windows.groupBy("day").agg(F.count(F.lit(1)).alias("sessions_found"))
+    written = docs.groupBy("day").agg(
+        F.count(F.lit(1)).alias("documents_written"),
+        F.sum("aircraft_count").alias("aircraft_written"),
+        F.sum("messages").alias("messages_written"),
+    )
+    return days.select("day").join(found, "day", "left").join(written, "day", "left").select(
+        "day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                 for c in ("sessions_found", "documents_written", "aircraft_written", "messages_written")]
+    )
+
+
 def _day_rows(tables: Tables, first_date, last_date, tz: str, as_of):
     lo, hi = local_date_range_bounds(first_date, last_date, tz, as_of)
     bounded = _bounded_observations(tables, lo, hi)

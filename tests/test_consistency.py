@@ -115,3 +115,18 @@ def test_rotation_against_duckdb(spark):
     got = jobs.live_session_rotation(spark, tables_dir()).select("tick", "seq", "kind", "session_id").collect()
     norm = lambda rows: sorted((t.replace(tzinfo=None) if t.tzinfo is None else t.astimezone(dt.timezone.utc).replace(tzinfo=None), s, k, i) for t, s, k, i in rows)
     assert norm([tuple(r) for r in got]) == norm(expected)
+
+
+def test_written_summary_matches_export_summary(spark):
+    from airstate.operators import sessions as S
+    from airstate.plans import exports as E
+    from airstate.plans import reports as P
+    from airstate.sources.tables import read_tables
+
+    t = read_tables(spark, tables_dir())
+    args = (jobs.FIRST_DATE, jobs.LAST_DATE, jobs.TZ, jobs.AS_OF)
+    docs = E.historical_backfill(t, *args)
+    got = P.written_summary(docs, S.day_windows(t.sessions, *args),
+                            S.local_days(spark, *args)).collect()
+    expected = jobs.export_summary(spark, tables_dir()).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in expected)
