@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.functions.timefmt import epoch_seconds
-from airstate.operators.intervals import join_windows
+from airstate.operators.intervals import DEFAULT_BUCKET_SECONDS, join_windows, prepare_windows
 from airstate.operators.latest import latest_per_aircraft
 from airstate.operators.records import aircraft_records
 from airstate.operators.sessions import window_message_counts
@@ -92,13 +92,17 @@ def documents(observations: DataFrame, messages: DataFrame | None, windows: Data
     unless ``counts`` (keys plus ``messages``) is given.
     """
     keys = list(keys)
-    recs = window_records(observations, windows, keys, document=True, ref=ref, **join_kw)
+    extra = [ref] if ref not in ("window_start", "window_end", *keys) else []
+    bucket = join_kw.get("bucket_seconds", DEFAULT_BUCKET_SECONDS)
+    prepared = prepare_windows(windows.select(*keys, "window_start", "window_end", *extra),
+                               bucket_seconds=bucket)
+    recs = window_records(observations, windows, keys, document=True, ref=ref, prepared=prepared, **join_kw)
     lists = aircraft_lists(recs, keys)
     if counts is None:
         if messages is None:
             counts = windows.select(*keys, F.lit(0).cast("long").alias("messages"))
         else:
-            counts = window_message_counts(messages, windows, keys)
+            counts = window_message_counts(messages, windows, keys, prepared=prepared)
     out = windows.join(lists, keys, "left").join(counts, keys, "left")
     element = lists.schema["aircraft"].dataType.elementType
     aircraft = F.coalesce(F.col("aircraft"), F.array_compact(F.array(F.lit(None).cast(element))))

@@ -46,20 +46,31 @@ def bucketed_windows(windows: DataFrame, start: str = "window_start", end: str =
     )
 
 
+def prepare_windows(windows: DataFrame, start: str = "window_start", end: str = "window_end",
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The bucketed window table, marked for broadcast when small enough;
+    build it once when several joins use the same windows."""
+    return broadcast_if_small(bucketed_windows(windows, start, end, bucket_seconds), max_broadcast_rows)
+
+
 def join_windows(rows: DataFrame, windows: DataFrame, ts: str,
                  start: str = "window_start", end: str = "window_end",
                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "inner",
+                 prepared: DataFrame | None = None) -> DataFrame:
     """Range join: every (row, window) with ``start <= row[ts] < end``.
 
     ``how`` is 'inner', 'left' (rows in no window kept once, with null window
     columns) or 'left_anti' (only rows in no window). Rows with a null ``ts``
-    never match. Window columns must not clash with row columns.
+    never match. Window columns must not clash with row columns. ``prepared``
+    is the result of ``prepare_windows`` for the same windows and bucket
+    width, to reuse it.
     """
     width = bucket_seconds * 1_000_000
-    right = broadcast_if_small(
-        bucketed_windows(windows, start, end, bucket_seconds), max_broadcast_rows
-    ).withColumnRenamed("_bucket", "_wbucket")
+    right = prepared if prepared is not None else prepare_windows(
+        windows, start, end, bucket_seconds, max_broadcast_rows)
+    right = right.withColumnRenamed("_bucket", "_wbucket")
     left = rows.withColumn(
         "_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)).cast("long")
     )

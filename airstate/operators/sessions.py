@@ -160,14 +160,15 @@ def messages_none() -> DataFrame:
     return spark.range(1).select(F.lit(0).cast("long").alias("messages"))
 
 
-def window_message_counts(messages: DataFrame, windows: DataFrame, keys) -> DataFrame:
+def window_message_counts(messages: DataFrame, windows: DataFrame, keys,
+                          prepared: DataFrame | None = None) -> DataFrame:
     """Distinct message ids received inside each window, every window listed
     (0 when none; empty and inverted windows give 0)."""
     keys = list(keys)
     counted = join_windows(
         messages.select("id", "received_at"),
         windows.select(*keys, "window_start", "window_end"),
-        "received_at",
+        "received_at", prepared=prepared,
     ).groupBy(*keys).agg(F.count_distinct("id").alias("messages"))
     return windows.select(*keys).join(counted, keys, "left").select(
         *keys, F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")

@@ -96,6 +96,8 @@ def read_documents(spark: SparkSession, folder: str, grouped: bool = False) -> D
     pattern = posixpath.join(folder, "*", "*") if grouped else posixpath.join(folder, "*")
     raw = spark.read.option("wholetext", True).text(pattern).select(
         "value", F.col("_metadata.file_path").alias("path"))
+    # Part files of a write that never reached its commit stay in staging.
+    raw = raw.where(~F.col("path").contains("/" + STAGING_PREFIX))
     parts = F.split(F.col("path"), "/")
     cols = [
         F.element_at(parts, -1).alias("file_name"),
