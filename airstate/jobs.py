@@ -337,14 +337,18 @@ LIVE_STREAM_MAX_AGE_SECONDS = 3600
 def live_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live exporter as a stream over the period's ticks and return
     the output folder: file_name, body and the tick of its last write."""
-    from airstate.streaming.live import LiveSettings, exported_files, start_live_export, write_tick_files
+    from airstate.streaming.live import (LiveSettings, exported_files, start_ingest, start_live_export,
+                                         write_tick_files)
 
     folder = new_folder(spark, "live_export")
     settings = LiveSettings(
         tables_dir=tables_dir, output_dir=f"{folder}/out", state_dir=f"{folder}/state",
         tick_start=TICK_START, tick_end=TICK_END, refresh_seconds=LIVE_STREAM_REFRESH_SECONDS,
         max_age_seconds=LIVE_STREAM_MAX_AGE_SECONDS, tz=TZ, prefix=PREFIX, latest_name=LATEST_NAME,
+        landing_dir=f"{folder}/landing",
     )
+    for query in start_ingest(spark, tables_dir, settings.landing_dir, f"{folder}/ingest_checkpoint"):
+        query.awaitTermination()
     write_tick_files(spark, settings, f"{folder}/ticks", ticks_per_file=24 * 7)
     start_live_export(spark, settings, f"{folder}/ticks", f"{folder}/checkpoint",
                       ticks_per_trigger=3).awaitTermination()

@@ -22,8 +22,12 @@ files with the same bodies and the same manifest version, so a stop and
 restart at any point ends in the same folder as an uninterrupted run, with
 no finalisation lost or repeated.
 
-Observations and messages are read from their tables when a batch runs,
-as the exporter polls them; rows that have landed by then are included.
+Observations and messages arrive as streams of their own: ingest streams
+append every micro-batch of the recorder's files to landing tables owned by
+the exporter (one folder per batch id, so a replayed batch rewrites the same
+folder). Each tick batch reads the landing tables as they are when it runs,
+as the exporter polls its database; rows that have landed by then are
+included.
 """
 
 from __future__ import annotations
@@ -42,7 +46,8 @@ from airstate.operators import timeline as TL
 from airstate.operators.intervals import broadcast_if_small
 from airstate.plans.exports import _cumulative_message_counts, finalisation_documents
 from airstate.sinks.documents import read_documents, write_documents
-from airstate.sources.tables import read_tables
+from airstate.sources.tables import (MESSAGES, OBSERVATIONS, SCHEMAS, Tables, read_tables, stream_table,
+                                     table_path)
 from airstate.streaming.latest_state import _versions
 
 # Tick files: tick number, tick instant, and the span (file) they belong to.
@@ -66,6 +71,43 @@ class LiveSettings:
     prefix: str = "aircraft"
     write_latest: bool = True
     latest_name: str = "aircraft.json"
+    landing_dir: str | None = None
+
+
+def _land(df: DataFrame, batch_id: int, folder: str) -> None:
+    df.write.mode("overwrite").parquet(posixpath.join(folder, f"batch={batch_id}"))
+
+
+def start_ingest(spark: SparkSession, tables_dir: str, landing_dir: str, checkpoint_dir: str,
+                 max_files_per_trigger: int | None = None,
+                 available_now: bool = True) -> list[StreamingQuery]:
+    """Stream observations and messages from ``tables_dir`` into landing
+    tables under ``landing_dir``, with their declared schemas."""
+    queries = []
+    for name in (OBSERVATIONS, MESSAGES):
+        target = table_path(landing_dir, name)
+        writer = (
+            stream_table(spark, tables_dir, name, max_files_per_trigger).writeStream
+            .foreachBatch(lambda df, batch_id, target=target: _land(df, batch_id, target))
+            .option("checkpointLocation", posixpath.join(checkpoint_dir, name))
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start())
+    return queries
+
+
+def landed_tables(spark: SparkSession, settings: LiveSettings) -> Tables:
+    """Sessions from the recorder's tables; observations and messages from
+    the landing tables when ingest streams feed them."""
+    tables = read_tables(spark, settings.tables_dir)
+    if settings.landing_dir is None:
+        return tables
+    landed = {}
+    for name in (OBSERVATIONS, MESSAGES):
+        path = table_path(settings.landing_dir, name)
+        landed[name] = spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
+    return Tables(landed[OBSERVATIONS], tables.sessions, landed[MESSAGES])
 
 
 def write_tick_files(spark: SparkSession, settings: LiveSettings, folder: str,
@@ -88,7 +130,7 @@ def _manifest(spark: SparkSession, state_dir: str, before: int) -> DataFrame | N
 def process_batch(ticks: DataFrame, batch_id: int, settings: LiveSettings) -> None:
     """Perform the writes of one micro-batch of ticks."""
     spark = ticks.sparkSession
-    tables = read_tables(spark, settings.tables_dir)
+    tables = landed_tables(spark, settings)
     batch = ticks.select("k", "tick").cache()
     try:
         _process(spark, batch, batch_id, settings, tables)

@@ -93,3 +93,20 @@ def test_live_export_restart_equals_uninterrupted_run(spark, scratch):
     tick = latest[2].replace(tzinfo=dt.timezone.utc) if latest[2].tzinfo is None else latest[2]
     expected = E.live_snapshot(read_tables(spark, tables_dir), tick, 7200, bounded=True).first().body
     assert json.loads(latest[1]) == json.loads(expected)
+
+
+def test_ingest_streams_land_whole_tables(spark, scratch):
+    from airstate.sources.tables import read_tables
+    from airstate.streaming.live import LiveSettings, landed_tables, start_ingest
+
+    tables_dir = data_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    for query in start_ingest(spark, tables_dir, landing, os.path.join(scratch, "ckpt")):
+        query.awaitTermination()
+    settings = LiveSettings(tables_dir=tables_dir, output_dir=os.path.join(scratch, "out"),
+                            state_dir=os.path.join(scratch, "state"), tick_start="2026-04-01T00:00:00Z",
+                            tick_end="2026-04-01T01:00:00Z", landing_dir=landing)
+    landed, original = landed_tables(spark, settings), read_tables(spark, tables_dir)
+    for a, b in ((landed.observations, original.observations), (landed.messages, original.messages)):
+        assert a.columns == b.columns
+        assert not diff([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
