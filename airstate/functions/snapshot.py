@@ -72,10 +72,6 @@ def with_keys(df: DataFrame, snap: str, keys: Sequence[str], with_variant: Seque
     return values.select("*", *parts)
 
 
-def key_drop_columns(keys: Sequence[str]) -> list[str]:
-    return [f"_{p}_{k}" for k in keys for p in ("t", "s", "d", "j", "v")]
-
-
 def _parts(key: str) -> tuple[Column, Column, Column, Column]:
     return F.col(f"_t_{key}"), F.col(f"_s_{key}"), F.col(f"_d_{key}"), F.col(f"_j_{key}")
 
@@ -87,7 +83,10 @@ def snapshot_text(key: str) -> Column:
     text. Values that are missing or falsy (``""``, ``0``, ``0.0``, ``false``,
     ``[]``, ``{}``, JSON null) give null, while the string ``"0"`` is kept.
     """
-    t, s, d, j = _parts(key)
+    return _text_from(*_parts(key))
+
+
+def _text_from(t: Column, s: Column, d: Column, j: Column) -> Column:
     text = F.coalesce(j, s)
     no = F.lit(False)
     falsy = (
@@ -100,6 +99,15 @@ def snapshot_text(key: str) -> Column:
     return F.when(~falsy, text)
 
 
+def text_fallback_inline(col: Column, snapshot_text_col: Column, key: str) -> Column:
+    """``text_fallback`` as one expression over the raw snapshot text: the
+    snapshot is parsed only for rows whose column is null or empty. Suits a
+    single field; for several fields ``with_keys`` parses once per row."""
+    parts = key_columns(snapshot_value(parse_snapshot(snapshot_text_col), key))
+    fallback = _text_from(parts["t"], parts["s"], parts["d"], parts["j"])
+    return F.when(col.isNotNull() & (col != F.lit("")), col).otherwise(fallback)
+
+
 def snapshot_number(key: str) -> Column:
     """Numeric fallback value of ``key`` as DOUBLE: JSON numbers only."""
     return F.col(f"_d_{key}")

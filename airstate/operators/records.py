@@ -127,8 +127,13 @@ def aircraft_records(df: DataFrame, ref, keep: Sequence[str] = ("id",),
     return out
 
 
+def hex_column() -> Column:
+    """The exported hex of an observation ('' when no address). The snapshot
+    is parsed only for rows without a stored address."""
+    icao = S.text_fallback_inline(F.col("icao"), F.col("snapshot"), "icao")
+    return F.lower(F.coalesce(icao, F.lit("")))
+
+
 def with_hex(df: DataFrame) -> DataFrame:
     """Add the exported ``hex`` of each observation ('' when no address)."""
-    parsed = with_snapshot(df, keys=("icao",))
-    hex_col = F.lower(F.coalesce(S.text_fallback(F.col("icao"), "icao"), F.lit("")))
-    return parsed.withColumn("hex", hex_col).drop(_SNAP, *S.key_drop_columns(("icao",)))
+    return df.withColumn("hex", hex_column())
