@@ -65,14 +65,22 @@ def window_records(observations: DataFrame, windows: DataFrame, keys: Sequence[s
                             keep=[*keys, "icao", "captured_at", "id"], document=document)
 
 
-def aircraft_lists(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per window, the ``aircraft`` array of record structs, newest first."""
-    item = F.struct(
+def list_item(records: DataFrame) -> Column:
+    """The sortable item a record contributes to a document's list."""
+    return F.struct(
         F.unix_micros("captured_at").alias("t"), F.col("icao").alias("k"), F.col("record").alias("r")
     )
-    grouped = records.groupBy(*keys).agg(F.collect_list(item).alias("_items"))
-    ordered = F.array_sort(F.col("_items"), _newest_first)
-    return grouped.select(*keys, F.transform(ordered, lambda x: x["r"]).alias("aircraft"))
+
+
+def ordered_aircraft(items: Column) -> Column:
+    """Collected items as the document's ``aircraft`` array, newest first."""
+    return F.transform(F.array_sort(items, _newest_first), lambda x: x["r"])
+
+
+def aircraft_lists(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per window, the ``aircraft`` array of record structs, newest first."""
+    grouped = records.groupBy(*keys).agg(F.collect_list(list_item(records)).alias("_items"))
+    return grouped.select(*keys, ordered_aircraft(F.col("_items")).alias("aircraft"))
 
 
 def body_json(now: Column, messages: Column, aircraft: Column) -> Column:

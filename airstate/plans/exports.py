@@ -42,22 +42,32 @@ def live_snapshot(tables: Tables, as_of, max_age_seconds: float = 60,
     seen in the last ``max_age_seconds`` (rows stamped after ``as_of`` are
     included unless ``bounded``), aged at ``as_of``, newest first, with the
     message total of the whole table (only up to ``as_of`` when bounded).
-    Exactly one row: now, messages, aircraft_count, body."""
+    Exactly one row: now, messages, aircraft_count, body.
+
+    Records and message ids are unioned and reduced by one global
+    aggregation (a list of records, a distinct count of ids), so the single
+    row needs no join.
+    """
     recent = rolling(tables.observations, as_of, max_age_seconds, bounded)
-    latest = latest_per_aircraft(recent).withColumn("_one", F.lit(1))
-    recs = aircraft_records(latest, as_of, keep=["_one", "icao", "captured_at", "id"], document=True)
-    lists = D.aircraft_lists(recs, ["_one"])
-    one = recs.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    counts = S.message_count(tables.messages, as_of if bounded else None).withColumn("_one", F.lit(1))
-    out = one.join(lists, "_one", "left").join(counts, "_one", "left")
-    element = lists.schema["aircraft"].dataType.elementType
-    aircraft = F.coalesce(F.col("aircraft"), F.array_compact(F.array(F.lit(None).cast(element))))
+    recs = aircraft_records(latest_per_aircraft(recent), as_of, keep=["icao", "captured_at", "id"],
+                            document=True)
+    parts = recs.select(D.list_item(recs).alias("_item"))
+    if tables.messages is not None:
+        msgs = tables.messages
+        if bounded:
+            msgs = msgs.where(F.col("received_at") <= instant(as_of))
+        parts = parts.unionByName(msgs.select(F.col("id").alias("_message")), allowMissingColumns=True)
+    else:
+        parts = parts.withColumn("_message", F.lit(None).cast("long"))
+    totals = parts.agg(F.collect_list("_item").alias("_items"),
+                       F.count_distinct("_message").alias("messages"))
+    aircraft = D.ordered_aircraft(F.col("_items"))
     now = epoch_seconds(instant(as_of))
-    return out.select(
+    return totals.select(
         now.alias("now"),
-        F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"),
+        F.col("messages").cast("long").alias("messages"),
         F.size(aircraft).cast("int").alias("aircraft_count"),
-        D.body_json(now, F.coalesce(F.col("messages"), F.lit(0)).cast("long"), aircraft).alias("body"),
+        D.body_json(now, F.col("messages").cast("long"), aircraft).alias("body"),
     )
 
 

@@ -9,6 +9,9 @@ from airstate.plans import exports as E
 from helpers import tables, ts
 
 
+# All aircraft rows and documents in these tests are made up for the test.
+
+
 def test_empty_session_document(spark):
     t = tables(spark, [], [(1, ts("2026-05-11 01:00:00"), ts("2026-05-11 02:20:00"))], [])
     row = E.session_export(t, "2026-06-01T00:00:00Z").first()

@@ -12,6 +12,7 @@ from helpers import observations, ts
 
 BASE = ts("2026-04-01 00:00:00")
 
+# Generated rows are made up for the test.
 rows = st.lists(
     st.fixed_dictionaries({
         "icao": st.sampled_from(["ABC123", "abc123", "", None, " ABC123", "~1F2E3D"]),

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from airstate.operators.records import aircraft_records
 from helpers import observations, ts
 
+# Addresses, callsigns, registrations and snapshots below are made up for the
+# test, including the deliberately broken JSON.
 REF = ts("2026-05-11 02:20:00")
 AGO = REF - dt.timedelta(seconds=12.34)
 BASE = {"hex": "a1b2c3", "type": "adsb_icao", "seen": 12.3}

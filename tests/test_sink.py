@@ -10,6 +10,7 @@ from airstate.sinks.documents import read_documents, write_documents
 from helpers import ts
 
 
+# File names and bodies are made up for the test.
 def _docs(spark, rows):
     return spark.createDataFrame(rows, "file_name string, body string, started_at timestamp, session_id long, day string")
 

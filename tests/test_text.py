@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstate.functions.text import clean_callsign, clean_desc
 
+# Descriptions and callsigns are made up for the test, some deliberately malformed.
 DESCRIPTIONS = [
     (None, None), ("", None), ("  ", None), (" Boeing 737 ", "Boeing 737"), ("{}", None),
     ('{"A, B",c}', "A, B"), ('{" A ",c}', " A "), ("{ A ,b}", "A"), ("{,a}", None),
