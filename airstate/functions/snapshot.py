@@ -134,6 +134,7 @@ def number_fallback(col: Column, key: str) -> Column:
 
 
 def coordinate_fallback(col: Column, key: str) -> Column:
+    """Stored coordinate when non-null, else the snapshot's coordinate, as DOUBLE."""
     return F.coalesce(col.cast("double"), snapshot_coordinate(key))
 
 

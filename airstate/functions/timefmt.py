@@ -32,6 +32,7 @@ def to_micros(value) -> int:
 
 
 def to_date(value) -> dt.date:
+    """A date given as ``date``, ``datetime`` or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -67,32 +67,38 @@ def window_aircraft_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation rows of the window, one per id."""
     t = read_tables(spark, tables_dir)
     return distinct_rows(in_window(t.observations, WINDOW_START, WINDOW_END))
 
 
 def rolling_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation rows of the live age window at the live instant (no upper bound), one per id."""
     t = read_tables(spark, tables_dir)
     return distinct_rows(rolling(t.observations, LIVE_AS_OF, LIVE_MAX_AGE_SECONDS))
 
 
 def latest_per_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest whole row per raw address within the window."""
     t = read_tables(spark, tables_dir)
     return latest_rows(in_window(t.observations, WINDOW_START, WINDOW_END)).select(
         *OBSERVATION_COLUMNS)
 
 
 def aircraft_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation normalised into an aircraft record aged at the end of the period; empty addresses left out."""
     t = read_tables(spark, tables_dir)
     return distinct_rows(R.aircraft_records(spread(t.observations), AS_OF))
 
 
 def snapshot_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve data fields of every observation resolved from column or snapshot."""
     t = read_tables(spark, tables_dir)
     return distinct_rows(R.resolved_fields(spread(t.observations)))
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored callsigns and descriptions cleaned as exported."""
     from airstate.functions.text import clean_callsign, clean_desc
 
     t = read_tables(spark, tables_dir)
@@ -102,6 +108,7 @@ def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observation_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of every observation at the end of the period, rounded as exported."""
     from airstate.functions.timefmt import seen_seconds
 
     t = read_tables(spark, tables_dir)
@@ -110,20 +117,24 @@ def observation_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported position of every observation: lat, lon and position age together or not at all."""
     t = read_tables(spark, tables_dir)
     recs = R.aircraft_records(spread(t.observations), AS_OF, drop_empty=False)
     return distinct_rows(recs.select("id", "lat", "lon", "seen_pos"))
 
 
 def empty_hex_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations that exports drop because no address is found."""
     return P.empty_hex_rows(read_tables(spark, tables_dir).observations)
 
 
 def invalid_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations whose snapshot text is not a JSON object."""
     return P.invalid_snapshot_rows(read_tables(spark, tables_dir).observations)
 
 
 def hex_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses stored under several raw spellings."""
     return P.hex_spellings(read_tables(spark, tables_dir).observations)
 
 
@@ -136,72 +147,88 @@ def aircraft_by_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session active at the live instant, if any."""
     return S.current_session(read_tables(spark, tables_dir).sessions, LIVE_AS_OF)
 
 
 def sessions_for_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions overlapping the replay date, in start order."""
     return S.sessions_for_date(read_tables(spark, tables_dir).sessions, REPLAY_DATE, TZ, AS_OF)
 
 
 def session_day_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session clipped to each local day of the period."""
     return S.day_windows(read_tables(spark, tables_dir).sessions, FIRST_DATE, LAST_DATE, TZ, AS_OF)
 
 
 def session_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations assigned to every session window containing them."""
     return P.session_observations(read_tables(spark, tables_dir), AS_OF)
 
 
 def session_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages inside each session's window."""
     return P.session_message_counts(read_tables(spark, tables_dir), AS_OF)
 
 
 def message_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages of the whole table."""
     return S.message_count(read_tables(spark, tables_dir).messages)
 
 
 def unsessioned_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations outside every session window."""
     return P.unsessioned_observations(read_tables(spark, tables_dir), AS_OF)
 
 
 def session_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of overlapping or nested sessions."""
     return S.session_overlaps(read_tables(spark, tables_dir).sessions, AS_OF)
 
 
 def session_aircraft_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: aircraft, messages, first and last observation times."""
     return P.session_aircraft_summary(read_tables(spark, tables_dir), AS_OF)
 
 
 def aircraft_session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session and raw address: hex, latest time and rows."""
     return P.aircraft_session_history(read_tables(spark, tables_dir), AS_OF)
 
 
 def export_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live-form export file name of each session."""
     return P.export_names(read_tables(spark, tables_dir).sessions, TZ, PREFIX, replay=False)
 
 
 def active_session_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The active session at every one-minute tick of the period."""
     tl = P.session_timeline(read_tables(spark, tables_dir).sessions, TICK_START, TICK_END, REFRESH_SECONDS)
     return tl.select("tick", "session_id")
 
 
 def session_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks where the active session opens, closes or switches."""
     tl = P.session_timeline(read_tables(spark, tables_dir).sessions, TICK_START, TICK_END, REFRESH_SECONDS)
     return TL.transitions(tl).select("tick", "previous_session_id", "session_id", "kind")
 
 
 def live_session_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live exporter's writes at every tick, in order, with file names."""
     writes = E.live_writes(read_tables(spark, tables_dir), TICK_START, TICK_END, REFRESH_SECONDS, TZ,
                            PREFIX, True, LATEST_NAME)
     return writes.select("tick", "seq", "kind", "session_id", "file_name")
 
 
 def missed_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions never active at any tick of the period."""
     sessions = read_tables(spark, tables_dir).sessions
     tl = P.session_timeline(sessions, TICK_START, TICK_END, REFRESH_SECONDS)
     return TL.missed_sessions(sessions, tl, TICK_START, TICK_END)
 
 
 def session_finalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-session documents written when the live exporter leaves a session."""
     return E.session_finalisation(read_tables(spark, tables_dir), TICK_START, TICK_END, REFRESH_SECONDS,
                                   TZ, PREFIX)
 
@@ -233,10 +260,12 @@ def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live document at the live instant."""
     return E.live_snapshot(read_tables(spark, tables_dir), LIVE_AS_OF, LIVE_MAX_AGE_SECONDS)
 
 
 def rolling_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bounded live document of every hourly tick of the period."""
     return E.rolling_snapshots(read_tables(spark, tables_dir), TICK_START, TICK_END,
                                ROLLING_REFRESH_SECONDS, ROLLING_MAX_AGE_SECONDS)
 
@@ -270,22 +299,27 @@ def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per replay window of the period: aircraft, messages and whether it is written."""
     return P.replay_window_counts(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF)
 
 
 def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per replayed date of the period: sessions found, documents written, aircraft and messages."""
     return P.export_summary(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF)
 
 
 def replay_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay file names written more than once over the period, ranked by which a folder keeps."""
     return P.replay_name_collisions(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF, PREFIX)
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local day: observations, messages and distinct aircraft."""
     return P.daily_activity(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF)
 
 
 def approx_aircraft_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local day: estimated distinct aircraft."""
     return P.approx_aircraft_per_day(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF)
 
 

@@ -156,6 +156,7 @@ def message_count(messages: DataFrame | None, as_of=None) -> DataFrame:
 
 
 def messages_none() -> DataFrame:
+    """The message total when there is no messages table: 0."""
     spark = SparkSession.getActiveSession()
     return spark.range(1).select(F.lit(0).cast("long").alias("messages"))
 

@@ -18,6 +18,7 @@ from airstate.operators.intervals import bucketed_windows, broadcast_if_small
 
 
 def refresh_micros(refresh_seconds: float) -> int:
+    """Refresh interval in microseconds (must be positive)."""
     us = int(round(float(refresh_seconds) * 1_000_000))
     if us <= 0:
         raise ValueError("refresh_seconds must be positive")
@@ -25,6 +26,7 @@ def refresh_micros(refresh_seconds: float) -> int:
 
 
 def tick_count(tick_start, tick_end, refresh_seconds: float) -> int:
+    """Number of ticks from ``tick_start`` up to and including ``tick_end``."""
     span = to_micros(tick_end) - to_micros(tick_start)
     return span // refresh_micros(refresh_seconds) + 1 if span >= 0 else 0
 

@@ -154,6 +154,7 @@ def _bounded_observations(tables: Tables, lo_us: int, hi_us: int) -> Tables:
 
 
 def replay_windows(tables: Tables, first_date, last_date, tz: str, as_of) -> DataFrame:
+    """Replay windows: every session clipped to each local day of the range."""
     return S.day_windows(tables.sessions, first_date, last_date, tz, as_of)
 
 

@@ -70,6 +70,7 @@ def unsessioned_observations(tables: Tables, as_of) -> DataFrame:
 
 
 def session_message_counts(tables: Tables, as_of) -> DataFrame:
+    """Distinct messages inside each session's whole window."""
     windows = S.session_windows(tables.sessions, as_of)
     return S.window_message_counts(tables.messages, windows, ["session_id"])
 
@@ -211,11 +212,13 @@ def replay_name_collisions(tables: Tables, first_date, last_date, tz: str, as_of
 
 def export_names(sessions: DataFrame, tz: str = "UTC", prefix: str = "aircraft",
                  replay: bool = False) -> DataFrame:
+    """Each session's export file name (live or replay form) in zone ``tz``."""
     return sessions.select(F.col("id").alias("session_id"),
                            export_file_name(F.col("started_at"), tz, prefix, replay).alias("file_name"))
 
 
 def session_timeline(sessions: DataFrame, tick_start, tick_end, refresh_seconds: float = 60) -> DataFrame:
+    """The active session at every tick of a period."""
     tick_df = TL.ticks(sessions.sparkSession, tick_start, tick_end, refresh_seconds)
     return TL.active_sessions(sessions, tick_df, tick_start, tick_end)
 

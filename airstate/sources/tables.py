@@ -61,6 +61,7 @@ OBSERVATION_COLUMNS = tuple(OBSERVATION_SCHEMA.names)
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
