@@ -86,7 +86,8 @@ def latest_per_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aircraft_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every observation normalised into an aircraft record aged at the end of the period; empty addresses left out."""
+    """Every observation normalised into an aircraft record aged at the end of
+    the period; empty addresses left out."""
     t = read_tables(spark, tables_dir)
     return distinct_rows(R.aircraft_records(spread(t.observations), AS_OF))
 
@@ -309,7 +310,8 @@ def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay file names written more than once over the period, ranked by which a folder keeps."""
+    """Replay file names written more than once over the period, ranked by
+    which a folder keeps."""
     return P.replay_name_collisions(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF, PREFIX)
 
 
