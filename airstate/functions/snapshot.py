@@ -29,6 +29,14 @@ def parse_snapshot(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_keys(text: Column, keys: Sequence[str] = DATA_KEYS) -> Column:
+    """The snapshot's values for ``keys`` as a struct of VARIANT fields, read
+    in one streaming pass that skips every other key (such as long trails).
+    Null, unparsable or non-object text gives null fields; a repeated key
+    keeps its last value."""
+    return F.from_json(text, ", ".join(f"{k} VARIANT" for k in keys))
+
+
 def snapshot_value(snap: Column, key: str) -> Column:
     """The VARIANT at ``key``; null when the key is missing, the value is JSON
     null, or the snapshot is not an object."""
@@ -60,11 +68,17 @@ def key_columns(v: Column) -> dict[str, Column]:
     }
 
 
-def with_keys(df: DataFrame, snap: str, keys: Sequence[str], with_variant: Sequence[str] = ()) -> DataFrame:
+def present(v: Column) -> Column:
+    """A VARIANT value, or null when it is JSON null."""
+    return F.when(~F.is_variant_null(v), v)
+
+
+def with_keys(df: DataFrame, snap: str, keys: Sequence[str]) -> DataFrame:
     """Add ``_t_<key>``, ``_s_<key>``, ``_d_<key>`` and ``_j_<key>`` for each
-    snapshot key (and the value itself as ``_v_<key>``), in two projections so
-    each key is looked up once per row."""
-    values = df.select("*", *[snapshot_value(F.col(snap), k).alias(f"_v_{k}") for k in keys])
+    snapshot key (and the value itself as ``_v_<key>``) from the struct column
+    ``snap`` made by ``parse_keys``, in two projections so each key is read
+    once per row."""
+    values = df.select("*", *[present(F.col(snap)[k]).alias(f"_v_{k}") for k in keys])
     parts = []
     for key in keys:
         for part, col in key_columns(F.col(f"_v_{key}")).items():
@@ -103,7 +117,7 @@ def text_fallback_inline(col: Column, snapshot_text_col: Column, key: str) -> Co
     """``text_fallback`` as one expression over the raw snapshot text: the
     snapshot is parsed only for rows whose column is null or empty. Suits a
     single field; for several fields ``with_keys`` parses once per row."""
-    parts = key_columns(snapshot_value(parse_snapshot(snapshot_text_col), key))
+    parts = key_columns(present(parse_keys(snapshot_text_col, [key])[key]))
     fallback = _text_from(parts["t"], parts["s"], parts["d"], parts["j"])
     return F.when(col.isNotNull() & (col != F.lit("")), col).otherwise(fallback)
 

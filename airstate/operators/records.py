@@ -2,8 +2,9 @@
 
 One ``select`` of native expressions: every field is resolved from its
 column with the snapshot JSON as fallback, cleaned and typed. The snapshot
-is parsed once per row into a VARIANT. Run this after choosing the latest
-row per aircraft, so JSON is parsed only for the rows that are exported.
+is read once per row into VARIANT values of the twelve data keys. Run this
+after choosing the latest row per aircraft, so JSON is read only for the rows
+that are exported.
 
 Record keys, in document order: hex, type, flight, r, t, desc, alt_baro, gs,
 track, baro_rate, squawk, seen, lat, lon, seen_pos. A null field is omitted
@@ -47,7 +48,7 @@ def _ref_column(ref) -> Column:
 def with_snapshot(df: DataFrame, keys=S.DATA_KEYS) -> DataFrame:
     """Parse the snapshot once per row and extract the parts of each key the
     fallback rules use, as columns of their own, so no key is read twice."""
-    parsed = df.withColumn(_SNAP, S.parse_snapshot(F.col("snapshot")))
+    parsed = df.withColumn(_SNAP, S.parse_keys(F.col("snapshot"), keys))
     return S.with_keys(parsed, _SNAP, keys)
 
 

@@ -47,6 +47,8 @@ CASES = [
     (dict(snapshot="{not json"), {}),
     (dict(type_desc='{"MAKER MODEL, variant",CODE}'), {"desc": "MAKER MODEL, variant"}),
     (dict(type_desc="{}", snapshot={"type_desc": "B738"}), {}),
+    (dict(callsign=None, snapshot='{"callsign": "OLD1", "callsign": "NEW2"}'), {"flight": "NEW2"}),
+    (dict(snapshot='{"lat": 43.1, "lon":'), {}),
 ]
 
 
