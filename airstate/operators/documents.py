@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstate.functions.timefmt import epoch_seconds
-from airstate.operators.intervals import DEFAULT_BUCKET_SECONDS, join_windows, prepare_windows
+from airstate.operators.intervals import (DEFAULT_BUCKET_SECONDS, join_windows, prepare_windows, window_bounds,
+                                         within_bounds)
 from airstate.operators.latest import latest_per_aircraft
 from airstate.operators.records import aircraft_records
 from airstate.operators.sessions import window_message_counts
@@ -100,6 +101,12 @@ def documents(observations: DataFrame, messages: DataFrame | None, windows: Data
     unless ``counts`` (keys plus ``messages``) is given.
     """
     keys = list(keys)
+    # Literal bounds of all windows reach the scans, so rows no window can
+    # hold are never read.
+    bounds = window_bounds(windows)
+    observations = within_bounds(observations, "captured_at", bounds)
+    if messages is not None:
+        messages = within_bounds(messages, "received_at", bounds)
     extra = [ref] if ref not in ("window_start", "window_end", *keys) else []
     bucket = join_kw.get("bucket_seconds", DEFAULT_BUCKET_SECONDS)
     prepared = prepare_windows(windows.select(*keys, "window_start", "window_end", *extra),

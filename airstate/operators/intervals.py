@@ -83,3 +83,28 @@ def join_windows(rows: DataFrame, windows: DataFrame, ts: str,
     out = left.join(right, cond, how)
     return out.drop("_bucket", "_wbucket")
 
+
+
+def window_bounds(windows: DataFrame, start: str = "window_start",
+                  end: str = "window_end") -> tuple[int, int] | None:
+    """Earliest start and latest end (epoch microseconds) of the non-empty
+    windows, or None when there are none: two numbers from the small window
+    table, used as literal filters that reach the Parquet scan."""
+    row = (
+        windows.where(F.col(start) < F.col(end))
+        .agg(F.min(F.unix_micros(F.col(start))).alias("lo"), F.max(F.unix_micros(F.col(end))).alias("hi"))
+        .first()
+    )
+    if row is None or row["lo"] is None:
+        return None
+    return int(row["lo"]), int(row["hi"])
+
+
+def within_bounds(rows: DataFrame, ts: str, bounds: tuple[int, int] | None) -> DataFrame:
+    """Rows with ``lo <= ts < hi`` (none when there are no bounds). Every row
+    a window of those bounds can contain passes."""
+    if bounds is None:
+        return rows.where(F.lit(False))
+    lo, hi = bounds
+    c = F.col(ts)
+    return rows.where((c >= F.timestamp_micros(F.lit(lo))) & (c < F.timestamp_micros(F.lit(hi))))

@@ -16,7 +16,7 @@ from airstate.functions.timefmt import local_date_range_bounds
 from airstate.operators import documents as D
 from airstate.operators import sessions as S
 from airstate.operators import timeline as TL
-from airstate.operators.intervals import join_windows
+from airstate.operators.intervals import join_windows, window_bounds, within_bounds
 from airstate.operators.observations import distinct_rows
 from airstate.operators.records import with_hex
 from airstate.plans.exports import _bounded_observations, historical_backfill, replay_windows
@@ -54,9 +54,19 @@ def hex_spellings(observations: DataFrame) -> DataFrame:
     )
 
 
+def _session_scope(tables: Tables, as_of) -> tuple[DataFrame, Tables]:
+    """Whole-session windows, and the tables cut to the windows' overall time
+    bounds (literal filters that reach the scans)."""
+    windows = S.session_windows(tables.sessions, as_of)
+    bounds = window_bounds(windows)
+    messages = None if tables.messages is None else within_bounds(tables.messages, "received_at", bounds)
+    return windows, Tables(within_bounds(tables.observations, "captured_at", bounds), tables.sessions, messages)
+
+
 def session_observations(tables: Tables, as_of) -> DataFrame:
     """(session, observation) for every session window containing the row."""
-    windows = S.session_windows(tables.sessions, as_of).select("session_id", "window_start", "window_end")
+    windows, tables = _session_scope(tables, as_of)
+    windows = windows.select("session_id", "window_start", "window_end")
     joined = join_windows(tables.observations.select("id", "icao", "captured_at"), windows, "captured_at")
     return joined.dropDuplicates(["session_id", "id"]).select("session_id", "id", "icao", "captured_at")
 
@@ -71,14 +81,14 @@ def unsessioned_observations(tables: Tables, as_of) -> DataFrame:
 
 def session_message_counts(tables: Tables, as_of) -> DataFrame:
     """Distinct messages inside each session's whole window."""
-    windows = S.session_windows(tables.sessions, as_of)
+    windows, tables = _session_scope(tables, as_of)
     return S.window_message_counts(tables.messages, windows, ["session_id"])
 
 
 def session_aircraft_summary(tables: Tables, as_of) -> DataFrame:
     """Per session: aircraft in its whole-session document, messages, and the
     first and last observation times in its window."""
-    windows = S.session_windows(tables.sessions, as_of)
+    windows, tables = _session_scope(tables, as_of)
     keys = ["session_id"]
     recs = D.window_records(tables.observations, windows, keys)
     aircraft = recs.groupBy(*keys).agg(F.count(F.lit(1)).alias("aircraft"))
@@ -96,7 +106,8 @@ def session_aircraft_summary(tables: Tables, as_of) -> DataFrame:
 def aircraft_session_history(tables: Tables, as_of) -> DataFrame:
     """Per (session, raw icao group) with a non-empty hex: the hex of its
     latest row, that row's time and the group's distinct row count."""
-    windows = S.session_windows(tables.sessions, as_of).select("session_id", "window_start", "window_end")
+    windows, tables = _session_scope(tables, as_of)
+    windows = windows.select("session_id", "window_start", "window_end")
     joined = join_windows(tables.observations.select("id", "icao", "captured_at", "snapshot"), windows,
                           "captured_at")
     groups = joined.groupBy("session_id", "icao").agg(

@@ -59,7 +59,7 @@ def test_python_only_for_file_names(spark, tables):
 def test_time_bounds_pushed_to_scan(spark, tables):
     plans = _plans(spark, tables)
     for name in ("window_aircraft_records", "live_snapshot", "rolling_snapshots", "historical_backfill",
-                 "daily_activity"):
+                 "daily_activity", "session_export", "session_observations"):
         scans = [line for line in plan_of(plans[name]).splitlines()
                  if "FileScan parquet" in line and "captured_at" in line]
         assert scans, name
