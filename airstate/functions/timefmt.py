@@ -31,6 +31,15 @@ def to_micros(value) -> int:
     return (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
 
 
+def fixed_as_of(as_of) -> dt.datetime:
+    """The reference instant of one evaluation: ``as_of`` as given, or the
+    current time read once when it is None, so every part of a plan uses the
+    same clock reading."""
+    if as_of is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return as_of
+
+
 def to_date(value) -> dt.date:
     """A date given as ``date``, ``datetime`` or ISO text."""
     if isinstance(value, dt.datetime):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.names import export_file_name
-from airstate.functions.timefmt import epoch_seconds, instant, local_date_range_bounds, to_micros
+from airstate.functions.timefmt import epoch_seconds, fixed_as_of, instant, local_date_range_bounds, to_micros
 from airstate.operators import documents as D
 from airstate.operators import sessions as S
 from airstate.operators import timeline as TL
@@ -163,7 +163,9 @@ def historical_backfill(tables: Tables, first_date, last_date, tz: str = "UTC",
     """Replay every local date of a range at once: one document per
     (day, session) window that has aircraft, with the replay-form file name
     from the unclipped session start. Columns: day plus the session document
-    columns."""
+    columns. Without ``as_of`` the current time caps the last day and ends
+    open sessions."""
+    as_of = fixed_as_of(as_of)
     lo, hi = local_date_range_bounds(first_date, last_date, tz, as_of)
     bounded = _bounded_observations(tables, lo, hi)
     windows = replay_windows(tables, first_date, last_date, tz, as_of)
