@@ -29,12 +29,19 @@ def parse_snapshot(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def single_value(text: Column) -> Column:
+    """True when the text holds exactly one JSON value (white space around it
+    allowed): wrapped in brackets it is an array of length one. Text with
+    anything after a complete value is not."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_keys(text: Column, keys: Sequence[str] = DATA_KEYS) -> Column:
     """The snapshot's values for ``keys`` as a struct of VARIANT fields, read
     in one streaming pass that skips every other key (such as long trails).
-    Null, unparsable or non-object text gives null fields; a repeated key
-    keeps its last value."""
-    return F.from_json(text, ", ".join(f"{k} VARIANT" for k in keys))
+    Null, unparsable or non-object text, or text with more after one value,
+    gives null fields; a repeated key keeps its last value."""
+    return F.from_json(F.when(single_value(text), text), ", ".join(f"{k} VARIANT" for k in keys))
 
 
 def snapshot_value(snap: Column, key: str) -> Column:
@@ -165,6 +172,6 @@ def snapshot_problem(text: Column) -> Column:
     kind = F.schema_of_variant(v)
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(v.isNull(), F.lit("malformed"))
+        .when(v.isNull() | ~single_value(text), F.lit("malformed"))
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
     )

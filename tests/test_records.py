@@ -49,6 +49,8 @@ CASES = [
     (dict(type_desc="{}", snapshot={"type_desc": "B738"}), {}),
     (dict(callsign=None, snapshot='{"callsign": "OLD1", "callsign": "NEW2"}'), {"flight": "NEW2"}),
     (dict(snapshot='{"lat": 43.1, "lon":'), {}),
+    (dict(lat=1.0, snapshot='{"lon": 2.0} trailing'), {}),
+    (dict(lat=1.0, snapshot='{"lon": 2.0}, {"lon": 3.0}'), {}),
 ]
 
 
@@ -73,3 +75,15 @@ def test_null_time_keeps_position_with_zero_age(spark):
 def test_age_rounding(spark, age, seen):
     got = record(spark, captured_at=REF - dt.timedelta(microseconds=round(age * 1e6)))
     assert got["seen"] == seen == round(age, 1)
+
+
+def test_snapshot_problems(spark):
+    from airstate.functions.snapshot import snapshot_problem
+
+    # Snapshot texts made up for the test, some deliberately broken.
+    cases = [('{"a": 1}', None), ("  {}  ", None), ("[]", "not_object"), ('"s"', "not_object"),
+             ("12", "not_object"), ("null", "not_object"), ("{bad", "malformed"), ("", "malformed"),
+             ('{"a": 1} trailing', "malformed"), ('{"a": 1}, {"b": 2}', "malformed"), (None, None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, s string")
+    got = dict(df.select("i", snapshot_problem(F.col("s"))).collect())
+    assert [got[i] for i in range(len(cases))] == [p for _, p in cases]
