@@ -110,3 +110,39 @@ def test_ingest_streams_land_whole_tables(spark, scratch):
     for a, b in ((landed.observations, original.observations), (landed.messages, original.messages)):
         assert a.columns == b.columns
         assert not diff([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
+
+
+def test_live_export_equals_batch_plans(spark, scratch):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from airstate.plans import exports as E
+    from airstate.sources.tables import read_tables
+    from airstate.streaming.live import LiveSettings, exported_files, start_live_export, write_tick_files
+
+    tables_dir = data_dir("sf0.001")
+    start, end, refresh, age = "2026-04-09T00:00:00Z", "2026-04-12T00:00:00Z", 1800, 7200
+    settings = LiveSettings(tables_dir=tables_dir, output_dir=os.path.join(scratch, "out"),
+                            state_dir=os.path.join(scratch, "state"), tick_start=start, tick_end=end,
+                            refresh_seconds=refresh, max_age_seconds=age)
+    ticks_dir = os.path.join(scratch, "ticks")
+    write_tick_files(spark, settings, ticks_dir, ticks_per_file=48)
+    start_live_export(spark, settings, ticks_dir, os.path.join(scratch, "ckpt"), 2).awaitTermination()
+    got = {r.file_name: json.loads(r.body) for r in exported_files(spark, settings).collect()}
+
+    # The batch plans: the last write of each file name, and its body.
+    tables = read_tables(spark, tables_dir)
+    writes = E.live_writes(tables, start, end, refresh)
+    last = writes.groupBy("file_name").agg(
+        F.max_by(F.struct("k", "tick", "kind", "session_id", "started_at"), F.struct("k", "seq")).alias("w")
+    ).select("file_name", "w.*").collect()
+    rolling = {r.tick: json.loads(r.body) for r in E.rolling_snapshots(tables, start, end, refresh, age).collect()}
+    finals = [r for r in last if r.kind == "final"]
+    final_bodies = {}
+    if finals:
+        fdf = spark.createDataFrame([(r.tick, r.session_id, r.started_at, r.file_name) for r in finals],
+                                    "tick timestamp, session_id long, started_at timestamp, file_name string")
+        final_bodies = {r.file_name: json.loads(r.body) for r in E.finalisation_documents(tables, fdf).collect()}
+    expected = {r.file_name: (final_bodies[r.file_name] if r.kind == "final" else rolling[r.tick]) for r in last}
+    assert got == expected and len(got) > 2
