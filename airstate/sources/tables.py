@@ -92,8 +92,13 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy per-row work. A large table already scans as many splits and is
     returned unchanged; a table stored as a few unsplittable files would
     otherwise be parsed by a few tasks."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
