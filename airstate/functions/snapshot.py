@@ -29,6 +29,12 @@ def parse_snapshot(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+# Reader options for snapshot text: standard JSON only (no single quotes), and
+# input that does not parse as an object is kept in ``_corrupt_record``.
+STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
 def single_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value (white space around it
     allowed): wrapped in brackets it is an array of length one. Text with
@@ -41,7 +47,8 @@ def parse_keys(text: Column, keys: Sequence[str] = DATA_KEYS) -> Column:
     in one streaming pass that skips every other key (such as long trails).
     Null, unparsable or non-object text, or text with more after one value,
     gives null fields; a repeated key keeps its last value."""
-    return F.from_json(F.when(single_value(text), text), ", ".join(f"{k} VARIANT" for k in keys))
+    return F.from_json(F.when(single_value(text), text), ", ".join(f"{k} VARIANT" for k in keys),
+                       STRICT_JSON)
 
 
 def snapshot_value(snap: Column, key: str) -> Column:
@@ -165,13 +172,19 @@ def variant_fallback(col: Column, key: str) -> Column:
     return F.coalesce(col.cast("variant"), F.col(f"_v_{key}"))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object (white space around it
+    allowed; a repeated key is allowed, as a JSON reader keeps the last)."""
+    parsed = F.from_json(text, "_corrupt_record STRING, _probe STRING", STRICT_JSON)
+    return single_value(text) & parsed["_corrupt_record"].isNull()
+
+
 def snapshot_problem(text: Column) -> Column:
     """'malformed' for text that is not one JSON value, 'not_object' for a
     JSON value other than an object, null otherwise (and for null text)."""
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
+    valid_value = single_value(text) & F.try_parse_json(text).isNotNull()
     return (
-        F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(v.isNull() | ~single_value(text), F.lit("malformed"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
+        F.when(text.isNull() | is_json_object(text), F.lit(None).cast("string"))
+        .when(valid_value, F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
     )

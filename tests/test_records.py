@@ -51,6 +51,7 @@ CASES = [
     (dict(snapshot='{"lat": 43.1, "lon":'), {}),
     (dict(lat=1.0, snapshot='{"lon": 2.0} trailing'), {}),
     (dict(lat=1.0, snapshot='{"lon": 2.0}, {"lon": 3.0}'), {}),
+    (dict(lat=1.0, snapshot="{'lon': 2.0}"), {}),
 ]
 
 
@@ -83,7 +84,8 @@ def test_snapshot_problems(spark):
     # Snapshot texts made up for the test, some deliberately broken.
     cases = [('{"a": 1}', None), ("  {}  ", None), ("[]", "not_object"), ('"s"', "not_object"),
              ("12", "not_object"), ("null", "not_object"), ("{bad", "malformed"), ("", "malformed"),
-             ('{"a": 1} trailing', "malformed"), ('{"a": 1}, {"b": 2}', "malformed"), (None, None)]
+             ('{"a": 1} trailing', "malformed"), ('{"a": 1}, {"b": 2}', "malformed"), (None, None),
+             ('{"a": 1, "a": 2}', None), ("{'a': 1}", "malformed")]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, s string")
     got = dict(df.select("i", snapshot_problem(F.col("s"))).collect())
     assert [got[i] for i in range(len(cases))] == [p for _, p in cases]
