@@ -60,6 +60,10 @@ def test_range_join_matches_brute_force(spark):
     expected = sorted((j, w) for j, t in enumerate(times) for w, s, e in windows
                       if t is not None and e is not None and s <= t < e)
     assert got == expected
+    # Over the broadcast cap the windows are not hinted for broadcast; the
+    # shuffled join on the bucket gives the same pairs.
+    capped = join_windows(rows, wdf, "t", bucket_seconds=1800, max_broadcast_rows=0)
+    assert sorted((r.id, r.w) for r in capped.collect()) == expected
     outside = sorted(r.id for r in join_windows(rows, wdf, "t", how="left_anti").where(F.col("t").isNotNull()).collect())
     inside = {j for j, _ in expected}
     assert outside == sorted(j for j, t in enumerate(times) if t is not None and j not in inside)
