@@ -8,8 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstate.llm.byte_bpe import decode, encode, read_ranks
+from airstate.llm.compression_quality import fit_quality, quality_score
 from airstate.llm.exact_dedup import exact_duplicates
+from airstate.llm.language_id import fit_languages, language
+from airstate.llm.near_dedup import near_duplicates
 from airstate.llm.quality_rules import bucket_weights, quality_rules
+from airstate.llm.sampling import held_out
+from airstate.llm.sequence_packing import pack_documents
+from airstate.llm.text import text_or_empty
+from airstate.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from airstate.sources.tables import table_path
 
 
@@ -28,3 +36,50 @@ def judge_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document, and which row of it stays."""
     return exact_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document. Documents of one fold in five are
+    held out of the training."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    prototypes = fit_languages(docs, docs.where(~held_out(5, 0)).select("doc_id", "lang"))
+    found = docs.select("doc_id", held_out(5, 0).alias("held_out"), language(prototypes, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document. Documents of one fold in four are held out of
+    the training."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _read(spark, tables_dir, "labels").where(~held_out(4, 2)))
+    scored = docs.select("doc_id", held_out(4, 2).alias("held_out"), toxicity_score(model, text_or_empty()).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by compression. Documents of one fold in three
+    are held out of the training."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, _read(spark, tables_dir, "labels").where(~held_out(3, 1)))
+    scored = docs.select("doc_id", held_out(3, 1).alias("held_out"), quality_score(model, text_or_empty()).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and which document of it stays."""
+    return near_duplicates(_read(spark, tables_dir, "documents"))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = read_ranks()
+    docs = _read(spark, tables_dir, "documents").select("doc_id", encode(text_or_empty(), ranks).alias("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 1024 tokens."""
+    return pack_documents(_read(spark, tables_dir, "documents"), read_ranks())
