@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Distinct words that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
+#: Bytes from which a word is merged with a queue.
+LONG_WORD = 200
 
 
 def read_ranks(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> dict[bytes, int]:
@@ -37,9 +39,27 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = VOCABULARY) -> dict
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """Ids of one word. Takes time in proportion to n log n of its length."""
+    """Ids of one word."""
     if word in ranks:
         return (ranks[word],)
+    if len(word) > LONG_WORD:
+        return _merge_long_word(word, ranks)
+    known, none = ranks.get, len(ranks)
+    parts = [word[i:i + 1] for i in range(len(word))]
+    costs = [known(a + b, none) for a, b in zip(parts, parts[1:])]
+    while costs and (lowest := min(costs)) < none:
+        i = costs.index(lowest)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del costs[i]
+        if i:
+            costs[i - 1] = known(parts[i - 1] + parts[i], none)
+        if i < len(costs):
+            costs[i] = known(parts[i] + parts[i + 1], none)
+    return tuple([ranks[p] for p in parts])
+
+
+def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+    """The same merges with a queue, in time in proportion to n log n of the length."""
     size = len(word)
     ends = list(range(1, size + 1)) + [size]  # of the piece that starts here; 0 once it is merged away
     before = list(range(-1, size))

@@ -12,10 +12,12 @@ from airstate.llm.byte_bpe import decode, encode, read_ranks
 from airstate.llm.compression_quality import fit_quality, quality_score
 from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.language_id import fit_languages, language
+from airstate.llm.license_scan import scan_licenses
 from airstate.llm.near_dedup import near_duplicates
 from airstate.llm.quality_rules import bucket_weights, quality_rules
 from airstate.llm.sampling import held_out
 from airstate.llm.sequence_packing import pack_documents
+from airstate.llm.substring_dedup import remove_repeats
 from airstate.llm.text import text_or_empty
 from airstate.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from airstate.sources.tables import table_path
@@ -83,3 +85,15 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return pack_documents(_read(spark, tables_dir, "documents"), read_ranks())
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses to passages of 50 bytes or more that documents
+    with smaller ids have, and a digest of what it keeps."""
+    cut = remove_repeats(_read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document, with their coverage and spans."""
+    return scan_licenses(_read(spark, tables_dir, "documents"))

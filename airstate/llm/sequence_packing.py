@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstate.llm.byte_bpe import Encoder
+from airstate.llm.byte_bpe import SPLIT_PATTERN
 from airstate.llm.storage import stored
 from airstate.llm.text import text_or_empty
 
@@ -96,11 +97,11 @@ def document_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = SE
     """One row per piece of every document: its number, the tokens before it, its
     length and the CRC-32 of its ids as little-endian 32-bit integers."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(ranks)
+        tokenizer = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode(text), END_TOKEN).astype("<u4")
+                ids = np.array([*tokenizer.encode_ordinary(text), END_TOKEN], dtype="<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(edges, edges[1:]))]
