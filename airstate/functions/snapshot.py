@@ -21,12 +21,7 @@ DATA_KEYS = (
 )
 
 # A string that reads wholly as a decimal number (used for lat and lon).
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def parse_snapshot(text: Column) -> Column:
-    """Parse snapshot text into a VARIANT; null for null or unparsable text."""
-    return F.try_parse_json(text)
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # Reader options for snapshot text: standard JSON only (no single quotes), and
@@ -37,9 +32,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
 
 def single_value(text: Column) -> Column:
     """True when the text holds exactly one JSON value (white space around it
-    allowed): wrapped in brackets it is an array of length one. Text with
-    anything after a complete value is not."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    allowed): wrapped in brackets it is an array of length one, and of length
+    two with one more item behind it. Text that closes the bracket itself hides
+    that item and fails."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def parse_keys(text: Column, keys: Sequence[str] = DATA_KEYS) -> Column:
@@ -51,13 +49,6 @@ def parse_keys(text: Column, keys: Sequence[str] = DATA_KEYS) -> Column:
                        STRICT_JSON)
 
 
-def snapshot_value(snap: Column, key: str) -> Column:
-    """The VARIANT at ``key``; null when the key is missing, the value is JSON
-    null, or the snapshot is not an object."""
-    v = F.try_variant_get(snap, f"$.{key}", "variant")
-    return F.when(~F.is_variant_null(v), v)
-
-
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -182,9 +173,10 @@ def is_json_object(text: Column) -> Column:
 def snapshot_problem(text: Column) -> Column:
     """'malformed' for text that is not one JSON value, 'not_object' for a
     JSON value other than an object, null otherwise (and for null text)."""
-    valid_value = single_value(text) & F.try_parse_json(text).isNotNull()
+    # As a member of an object, so that single quotes are refused here too.
+    member = F.from_json(F.concat(F.lit('{"_value":'), text, F.lit("}")), "_corrupt_record STRING, _value STRING", STRICT_JSON)
     return (
         F.when(text.isNull() | is_json_object(text), F.lit(None).cast("string"))
-        .when(valid_value, F.lit("not_object"))
+        .when(single_value(text) & member["_corrupt_record"].isNull(), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )

@@ -26,7 +26,7 @@ from airstate.operators.observations import distinct_rows, in_window, rolling
 from airstate.plans import exports as E
 from airstate.plans import reports as P
 from airstate.sinks.documents import read_documents, write_documents
-from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables, spread
+from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables, spread, table_path
 from airstate.workspace import new_folder
 
 log = logging.getLogger("airstate")
@@ -49,9 +49,9 @@ PREFIX = "aircraft"
 TICK_START = "2026-03-01T00:00:00Z"
 TICK_END = "2026-05-01T00:00:00Z"
 REFRESH_SECONDS = 60
-# Rolling snapshots: hourly documents of the last hour over the period.
-ROLLING_REFRESH_SECONDS = 3600
-ROLLING_MAX_AGE_SECONDS = 3600
+# Rolling snapshots: the default tick and age, one minute each.
+ROLLING_REFRESH_SECONDS = 60
+ROLLING_MAX_AGE_SECONDS = 60
 LATEST_NAME = "aircraft.json"
 
 
@@ -283,6 +283,13 @@ def historical_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(*E.SESSION_DOCUMENT_COLUMNS)
 
 
+def window_aircraft_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The aircraft document of every requested export window."""
+    windows = spark.read.parquet(table_path(tables_dir, "export_windows"))
+    docs = E.window_documents(read_tables(spark, tables_dir), windows, ["window_id"], AS_OF)
+    return docs.select("window_id", "label", "window_start", "window_end", "now", "messages", "aircraft_count", "body")
+
+
 def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every local date of the period in one run, written as files
     grouped by day."""

@@ -13,15 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstate.workspace import new_folder
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` over the whole DataFrame."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    # Range boundaries are sampled anew by every plan, so rows and partition
+    # sizes must come from one run: it is written once and read for both.
+    path = new_folder(df.sparkSession, "row_numbers")
+    numbered.write.parquet(path)
+    local = df.sparkSession.read.schema(numbered.schema).parquet(path)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

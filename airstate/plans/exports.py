@@ -16,6 +16,8 @@ or ticks are asked for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,23 +46,23 @@ def live_snapshot(tables: Tables, as_of, max_age_seconds: float = 60,
     message total of the whole table (only up to ``as_of`` when bounded).
     Exactly one row: now, messages, aircraft_count, body.
 
-    Records and message ids are unioned and reduced by one global
-    aggregation (a list of records, a distinct count of ids), so the single
-    row needs no join.
+    Records and message ids are aggregated separately, each to one row; the two
+    rows are then put together without a join.
     """
     recent = rolling(tables.observations, as_of, max_age_seconds, bounded)
     recs = aircraft_records(latest_per_aircraft(recent), as_of, keep=["icao", "captured_at", "id"],
                             document=True)
-    parts = recs.select(D.list_item(recs).alias("_item"))
+    items = recs.agg(F.collect_list(D.list_item(recs)).alias("_items"))
     if tables.messages is not None:
         msgs = tables.messages
         if bounded:
             msgs = msgs.where(F.col("received_at") <= instant(as_of))
-        parts = parts.unionByName(msgs.select(F.col("id").alias("_message")), allowMissingColumns=True)
+        count = msgs.agg(F.count_distinct("id").alias("messages"))
+        rows = items.unionByName(count, allowMissingColumns=True)
     else:
-        parts = parts.withColumn("_message", F.lit(None).cast("long"))
-    totals = parts.agg(F.collect_list("_item").alias("_items"),
-                       F.count_distinct("_message").alias("messages"))
+        rows = items.withColumn("messages", F.lit(0).cast("long"))
+    totals = rows.agg(F.first("_items", ignorenulls=True).alias("_items"),
+                      F.first("messages", ignorenulls=True).alias("messages"))
     aircraft = D.ordered_aircraft(F.col("_items"))
     now = epoch_seconds(instant(as_of))
     return totals.select(
@@ -131,6 +133,15 @@ def rolling_snapshots(tables: Tables, tick_start, tick_end, refresh_seconds: flo
     return docs.select("tick", "now", "messages", "aircraft_count", "body")
 
 
+def window_documents(tables: Tables, windows: DataFrame, keys: Sequence[str], as_of) -> DataFrame:
+    """One document per row of any table of windows (``keys``,
+    ``window_start``, ``window_end`` and other columns, which pass through). A
+    window without an end lasts until ``as_of``; an empty or inverted one gives
+    a document without aircraft."""
+    ended = windows.withColumn("window_end", F.coalesce("window_end", instant(as_of)))
+    return D.documents(tables.observations, tables.messages, ended, keys)
+
+
 def session_export(tables: Tables, as_of, tz: str = "UTC", prefix: str = "aircraft") -> DataFrame:
     """One whole-session document per session, empty and inverted windows
     included: window ``[started_at, ended_at)`` with ``as_of`` for an open

@@ -98,7 +98,8 @@ def read_documents(spark: SparkSession, folder: str, grouped: bool = False) -> D
         "value", F.col("_metadata.file_path").alias("path"))
     # Part files of a write that never reached its commit stay in staging.
     raw = raw.where(~F.col("path").contains("/" + STAGING_PREFIX))
-    parts = F.split(F.col("path"), "/")
+    # Paths come back URL-encoded, except that a plus sign stands for itself.
+    parts = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
     cols = [
         F.element_at(parts, -1).alias("file_name"),
         F.regexp_replace(F.col("value"), "\n$", "").alias("body"),
