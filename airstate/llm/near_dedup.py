@@ -66,7 +66,7 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, size
         ranks, places, prints = [], [], []
         low, high = 0.0, 1.0
         while (inside := weights > low).any():
-            key, weight = _mix(elements[inside] + _U(int(high)) * _U(0x9E3779B97F4A7C15)), weights[inside]
+            key, weight = _mix(elements[inside] + _U(int(high) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)), weights[inside]
             rank = np.zeros(len(key))
             while len(key):
                 key = _mix(key + _U(0x9E3779B97F4A7C15))
@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     shared = every.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "key")
     buckets = stored(every.join(shared, ["band", "key"]), "near-buckets")
     met = buckets.select("id").distinct()
-    sets = stored(docs.join(met, F.col("doc_id") == F.col("id"), "left_semi")
+    sets = stored(docs.select("doc_id", "text").join(met, F.col("doc_id") == F.col("id"), "left_semi")
                   .select(F.col("doc_id").alias("id"), shingles(plain_words(text_or_empty())).alias("shingles"))
                   .dropDuplicates(["id"]), "near-shingles")
 

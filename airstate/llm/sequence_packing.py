@@ -55,19 +55,21 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[list[int]]:
+def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int, passes: int = 2) -> list[list[int]]:
     """Empty as many bins as exchanges with other underfull bins can, from the
-    emptiest bin on. Stops at the fewest bins that could hold everything, or when
-    no exchange raises the sum of squared fills."""
+    emptiest bin on. Each pass lets every underfull bin give until no exchange
+    raises the sum of squared fills. Stops early at the fewest bins that could
+    hold everything."""
     fills = np.array([sizes[b].sum() for b in bins], dtype=np.int64)
     fewest = -(-int(fills.sum()) // capacity)
-    underfull = [i for i in np.argsort(fills, kind="stable").tolist() if fills[i] < capacity]
-    left = len(bins)
-    for giver in underfull:
+    bins, left = [list(b) for b in bins], len(bins)
+    emptiest = np.argsort(fills, kind="stable").tolist()
+    for giver in emptiest * passes:
         if left <= fewest:
             break
-        takers = np.array([i for i in underfull if i != giver and bins[i]], dtype=np.int64)
-        while bins[giver] and len(takers):
+        if not 0 < fills[giver] < capacity:
+            continue
+        while len(takers := [i for i in emptiest if i != giver and 0 < fills[i] < capacity]):
             # What a taker may hand back for one piece of the giver: nothing, one piece or two.
             offers = [(t, ()) for t in takers]
             offers += [(t, (x,)) for t in takers for x in bins[t]]
@@ -89,6 +91,8 @@ def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> lis
             bins[taker] = [x for x in bins[taker] if x not in given] + [item]
             fills[giver] -= gain
             fills[taker] += gain
+            if not bins[giver]:
+                break
         left -= not bins[giver]
     return [b for b in bins if b]
 

@@ -46,9 +46,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     cut gets the character count of what is left; bytes that no longer form a
     character are replaced. A document of which nothing is left goes."""
     cut = remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("cut")).dropDuplicates(["doc_id"])
-    joined = docs.join(cut, "doc_id", "left").where(F.col("cut").isNull() | (F.col("cut") != ""))
-    changed = {"text": F.coalesce("cut", "text"), "n_chars": F.coalesce(F.length("cut").cast("long"), "n_chars")}
+        "doc_id", F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("_cut_text")).dropDuplicates(["doc_id"])
+    joined = docs.join(cut, "doc_id", "left").where(F.col("_cut_text").isNull() | (F.col("_cut_text") != ""))
+    changed = {"text": F.coalesce("_cut_text", "text"), "n_chars": F.coalesce(F.length("_cut_text").cast("long"), "n_chars")}
     return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
