@@ -7,19 +7,18 @@ only work on the Spark driver is building literal parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstate.functions import snapshot as SN
 from airstate.functions.names import export_file_name
 from airstate.functions.timefmt import local_date_range_bounds
-from airstate.operators import documents as D
 from airstate.operators import sessions as S
 from airstate.operators import timeline as TL
 from airstate.operators.intervals import join_windows, window_bounds, within_bounds
 from airstate.operators.observations import distinct_rows
 from airstate.operators.records import with_hex
-from airstate.plans.exports import _bounded_observations, historical_backfill, replay_windows
+from airstate.plans.exports import _bounded_observations, replay_windows
 from airstate.sources.tables import Tables
 
 
@@ -85,19 +84,29 @@ def session_message_counts(tables: Tables, as_of) -> DataFrame:
     return S.window_message_counts(tables.messages, windows, ["session_id"])
 
 
+def _aircraft_groups(observations: DataFrame, windows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Per window and raw icao: the ``hex`` of the latest row, the first and last
+    times, and ``more`` aggregates. Only rows without a stored address carry
+    their snapshot text into the join."""
+    address_text = F.when(F.coalesce("icao", F.lit("")) == "", F.col("snapshot")).alias("snapshot")
+    joined = join_windows(observations.select("id", "icao", "captured_at", address_text),
+                          windows.select(*keys, "window_start", "window_end"), "captured_at")
+    groups = joined.groupBy(*keys, "icao").agg(
+        F.max_by(F.struct("snapshot"), F.struct("captured_at", "id")).alias("_latest"),
+        F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"), *more)
+    return with_hex(groups.withColumn("snapshot", F.col("_latest.snapshot"))).drop("_latest", "snapshot")
+
+
 def session_aircraft_summary(tables: Tables, as_of) -> DataFrame:
     """Per session: aircraft in its whole-session document, messages, and the
     first and last observation times in its window."""
     windows, tables = _session_scope(tables, as_of)
-    keys = ["session_id"]
-    recs = D.window_records(tables.observations, windows, keys)
-    aircraft = recs.groupBy(*keys).agg(F.count(F.lit(1)).alias("aircraft"))
-    span = join_windows(tables.observations.select("captured_at"), windows.select(*keys, "window_start", "window_end"),
-                        "captured_at").groupBy(*keys).agg(
-        F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"))
-    counts = S.window_message_counts(tables.messages, windows, keys)
+    seen = _aircraft_groups(tables.observations, windows, ["session_id"]).groupBy("session_id").agg(
+        F.count_if(F.col("hex") != "").alias("aircraft"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    counts = S.window_message_counts(tables.messages, windows, ["session_id"])
     return (
-        windows.select(*keys).join(aircraft, keys, "left").join(counts, keys, "left").join(span, keys, "left")
+        windows.select("session_id").join(seen, "session_id", "left").join(counts, "session_id", "left")
         .select("session_id", F.coalesce("aircraft", F.lit(0)).cast("long").alias("aircraft"),
                 "messages", "first_at", "last_at")
     )
@@ -107,15 +116,8 @@ def aircraft_session_history(tables: Tables, as_of) -> DataFrame:
     """Per (session, raw icao group) with a non-empty hex: the hex of its
     latest row, that row's time and the group's distinct row count."""
     windows, tables = _session_scope(tables, as_of)
-    windows = windows.select("session_id", "window_start", "window_end")
-    joined = join_windows(tables.observations.select("id", "icao", "captured_at", "snapshot"), windows,
-                          "captured_at")
-    groups = joined.groupBy("session_id", "icao").agg(
-        F.max_by(F.struct("snapshot"), F.struct("captured_at", "id")).alias("_latest"),
-        F.max("captured_at").alias("last_at"),
-        F.count_distinct("id").alias("rows"),
-    ).select("session_id", "icao", "last_at", "rows", F.col("_latest.snapshot").alias("snapshot"))
-    return with_hex(groups).where(F.col("hex") != "").select("session_id", "icao", "hex", "last_at", "rows")
+    groups = _aircraft_groups(tables.observations, windows, ["session_id"], F.count_distinct("id").alias("rows"))
+    return groups.where(F.col("hex") != "").select("session_id", "icao", "hex", "last_at", "rows")
 
 
 def replay_window_counts(tables: Tables, first_date, last_date, tz: str, as_of) -> DataFrame:
@@ -125,8 +127,8 @@ def replay_window_counts(tables: Tables, first_date, last_date, tz: str, as_of)
     bounded = _bounded_observations(tables, lo, hi)
     windows = replay_windows(tables, first_date, last_date, tz, as_of)
     keys = ["day", "session_id"]
-    recs = D.window_records(bounded.observations, windows, keys)
-    aircraft = recs.groupBy(*keys).agg(F.count(F.lit(1)).alias("aircraft"))
+    aircraft = _aircraft_groups(bounded.observations, windows, keys).groupBy(*keys).agg(
+        F.count_if(F.col("hex") != "").alias("aircraft"))
     counts = S.window_message_counts(bounded.messages, windows, keys)
     out = windows.join(aircraft, keys, "left").join(counts, keys, "left")
     n = F.coalesce(F.col("aircraft"), F.lit(0)).cast("long")
@@ -210,8 +212,13 @@ def replay_name_collisions(tables: Tables, first_date, last_date, tz: str, as_of
     """Replay file names shared by several written session-day documents;
     ``rank`` 1 is the one a single folder keeps (latest day, then latest
     start), then going back."""
-    written = historical_backfill(tables, first_date, last_date, tz, as_of, prefix).select(
-        "file_name", "day", "session_id", "started_at")
+    lo, hi = local_date_range_bounds(first_date, last_date, tz, as_of)
+    windows = replay_windows(tables, first_date, last_date, tz, as_of)
+    keys = ["day", "session_id"]
+    filled = _aircraft_groups(_bounded_observations(tables, lo, hi).observations, windows, keys).where(
+        F.col("hex") != "").select(*keys)
+    written = windows.join(filled, keys, "left_semi").select(
+        export_file_name(F.col("started_at"), tz, prefix, replay=True).alias("file_name"), *keys, "started_at")
     w_all = Window.partitionBy("file_name")
     w = w_all.orderBy(F.col("day").desc(), F.col("started_at").desc(), F.col("session_id").desc())
     return (
