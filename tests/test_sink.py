@@ -54,3 +54,14 @@ def test_grouped_by_day(spark, scratch):
     ])
     write_documents(docs, folder, group="day")
     assert _listing(folder) == {"2026-01-01/s.json": b"d1\n", "2026-01-02/s.json": b"d2\n"}
+
+
+def test_reads_back_only_what_was_written(spark, scratch):
+    folder = os.path.join(scratch, "my out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "other.json"), "w") as fh:
+        fh.write("keep me\n")
+    names = write_documents(_docs(spark, [("my craft_1+03%.json", "x", ts("2026-01-01 00:00"), 1, None)]), folder)
+    assert names == ["my craft_1+03%.json"]
+    assert [tuple(r) for r in read_documents(spark, folder, names=names).collect()] == [("my craft_1+03%.json", "x")]
+    assert read_documents(spark, folder).count() == 2
