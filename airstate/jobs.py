@@ -256,8 +256,7 @@ def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX).withColumn(
         "started_at", F.col("window_start"))
     folder = new_folder(spark, "document_sink")
-    write_documents(docs, folder)
-    return read_documents(spark, folder)
+    return read_documents(spark, folder, names=write_documents(docs, folder))
 
 
 def live_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +265,7 @@ def live_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bounded live document of every hourly tick of the period."""
+    """The bounded live document of every one-minute tick of the period."""
     return E.rolling_snapshots(read_tables(spark, tables_dir), TICK_START, TICK_END,
                                ROLLING_REFRESH_SECONDS, ROLLING_MAX_AGE_SECONDS)
 
@@ -372,11 +371,6 @@ def latest_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_state(spark, f"{folder}/state")
 
 
-# Live export stream: hourly polling over the period, a week of ticks per file.
-LIVE_STREAM_REFRESH_SECONDS = 3600
-LIVE_STREAM_MAX_AGE_SECONDS = 3600
-
-
 def live_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live exporter as a stream over the period's ticks and return
     the output folder: file_name, body and the tick of its last write."""
@@ -386,13 +380,13 @@ def live_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "live_export")
     settings = LiveSettings(
         tables_dir=tables_dir, output_dir=f"{folder}/out", state_dir=f"{folder}/state",
-        tick_start=TICK_START, tick_end=TICK_END, refresh_seconds=LIVE_STREAM_REFRESH_SECONDS,
-        max_age_seconds=LIVE_STREAM_MAX_AGE_SECONDS, tz=TZ, prefix=PREFIX, latest_name=LATEST_NAME,
+        tick_start=TICK_START, tick_end=TICK_END, refresh_seconds=REFRESH_SECONDS,
+        max_age_seconds=REFRESH_SECONDS, tz=TZ, prefix=PREFIX, latest_name=LATEST_NAME,
         landing_dir=f"{folder}/landing",
     )
     for query in start_ingest(spark, tables_dir, settings.landing_dir, f"{folder}/ingest_checkpoint"):
         query.awaitTermination()
-    write_tick_files(spark, settings, f"{folder}/ticks", ticks_per_file=24 * 7)
+    write_tick_files(spark, settings, f"{folder}/ticks", ticks_per_file=7 * 24 * 60)
     start_live_export(spark, settings, f"{folder}/ticks", f"{folder}/checkpoint",
                       ticks_per_trigger=3).awaitTermination()
     return exported_files(spark, settings)

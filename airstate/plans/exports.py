@@ -124,11 +124,13 @@ def rolling_snapshots(tables: Tables, tick_start, tick_end, refresh_seconds: flo
         (F.col("captured_at") >= F.timestamp_micros(F.lit(lo)))
         & (F.col("captured_at") < F.timestamp_micros(F.lit(hi)))
     )
-    bucket = max(3600, int(max_age_seconds))
+    # Buckets as short as the windows: a row meets about three ticks to test.
+    bucket = max(1, int(refresh_seconds), int(max_age_seconds))
     if tables.messages is None:
         counts = tick_df.select("k", F.lit(0).cast("long").alias("messages"))
     else:
-        counts = _cumulative_message_counts(tables.messages, tick_df, tick_start, refresh_seconds)
+        received = tables.messages.where(F.col("received_at") <= instant(tick_end))
+        counts = _cumulative_message_counts(received, tick_df, tick_start, refresh_seconds)
     docs = D.documents(obs, None, windows, ["k"], ref="tick", counts=counts, bucket_seconds=bucket)
     return docs.select("tick", "now", "messages", "aircraft_count", "body")
 

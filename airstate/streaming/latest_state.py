@@ -8,6 +8,7 @@ groups it changed (update mode). ``foreachBatch`` merges those rows into the
 state table, written as one version folder per batch: version N is version
 N-1 merged with batch N. A batch that is run again after a failure rewrites
 the same version from the same inputs, so restarts never change the result.
+Only the last few versions are kept.
 Late and repeated rows need no special care: a row replaces the state only
 when its ``captured_at`` is greater (ties by the higher ``id``), and maximum
 is idempotent.
@@ -15,13 +16,12 @@ is idempotent.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstate.sources.tables import OBSERVATION_COLUMNS, OBSERVATIONS, stream_table
+from airstate.streaming.versions import VersionedTable
 
 _ORDER = ("captured_at", "id")
 _REST = tuple(c for c in OBSERVATION_COLUMNS if c not in ("icao", *_ORDER))
@@ -38,36 +38,15 @@ def latest_updates(stream: DataFrame) -> DataFrame:
     return _max_row(stream.where(F.col("captured_at").isNotNull()))
 
 
-def _versions(spark: SparkSession, state_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(state_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    """The latest complete version of the state table (below ``before``)."""
-    versions = [v for v in _versions(spark, state_path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(posixpath.join(state_path, f"v={versions[-1]}"))
+def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The latest complete version of the state table."""
+    return VersionedTable(state_path).read(spark)
 
 
-def merge_batch(updates: DataFrame, batch_id: int, state_path: str) -> None:
+def merge_batch(updates: DataFrame, batch_id: int, state: VersionedTable) -> None:
     """Merge one micro-batch of changed groups into the state table."""
-    spark = updates.sparkSession
-    previous = read_state(spark, state_path, before=batch_id)
-    merged = updates if previous is None else _max_row(previous.unionByName(updates))
-    merged.write.mode("overwrite").parquet(posixpath.join(state_path, f"v={batch_id}"))
+    previous = state.read(updates.sparkSession, before=batch_id)
+    state.write(updates if previous is None else _max_row(previous.unionByName(updates)), batch_id)
 
 
 def start_latest_state(spark: SparkSession, tables_dir: str, state_path: str, checkpoint: str,
@@ -75,9 +54,10 @@ def start_latest_state(spark: SparkSession, tables_dir: str, state_path: str, ch
                        available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream over the observation files of ``tables_dir``."""
     stream = stream_table(spark, tables_dir, OBSERVATIONS, max_files_per_trigger)
+    state = VersionedTable(state_path)
     writer = (
         latest_updates(stream).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, state_path))
+        .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, state))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -28,6 +28,11 @@ the exporter (one folder per batch id, so a replayed batch rewrites the same
 folder). Each tick batch reads the landing tables as they are when it runs,
 as the exporter polls its database; rows that have landed by then are
 included.
+
+Message totals grow with the table, so they are kept per UTC day: copies of a
+message share its time, hence distinct counts of separate days add up. An ingest
+batch recounts only the days that its rows touch, and a tick adds the counts of
+the days before it to what its own day has received so far.
 """
 
 from __future__ import annotations
@@ -35,7 +40,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +53,7 @@ from airstate.plans.exports import _cumulative_message_counts, finalisation_docu
 from airstate.sinks.documents import read_documents, write_documents
 from airstate.sources.tables import (MESSAGES, OBSERVATIONS, SCHEMAS, Tables, read_tables, stream_table,
                                      table_path)
-from airstate.streaming.latest_state import _versions
+from airstate.streaming.versions import VersionedTable
 
 # Tick files: tick number, tick instant, and the span (file) they belong to.
 TICK_SCHEMA = T.StructType([
@@ -74,8 +79,57 @@ class LiveSettings:
     landing_dir: str | None = None
 
 
-def _land(df: DataFrame, batch_id: int, folder: str) -> None:
-    df.write.mode("overwrite").parquet(posixpath.join(folder, f"batch={batch_id}"))
+def _day(ts: str) -> Column:
+    """Number of the UTC day of an instant."""
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+
+
+def _day_counts(landing_dir: str) -> VersionedTable:
+    return VersionedTable(posixpath.join(landing_dir, "message_counts"))
+
+
+def _land_observations(df: DataFrame, batch_id: int, landing_dir: str) -> None:
+    df.write.mode("overwrite").parquet(posixpath.join(table_path(landing_dir, OBSERVATIONS), f"batch={batch_id}"))
+
+
+def _land_messages(df: DataFrame, batch_id: int, landing_dir: str, counts: VersionedTable) -> None:
+    """Store a batch of messages by day and recount the days it touches."""
+    spark = df.sparkSession
+    path = table_path(landing_dir, MESSAGES)
+    batch_path = posixpath.join(path, f"batch={batch_id}")
+    df.withColumn("day", _day("received_at")).repartition("day", F.pmod("id", F.lit(16))).write.partitionBy("day").mode(
+        "overwrite").parquet(batch_path)
+    days = [row.day for row in df.select(_day("received_at").alias("day")).distinct().collect() if row.day is not None]
+    previous = counts.read(spark, before=batch_id)
+    if days:
+        recounted = _landed_messages(spark, landing_dir).where(
+            F.col("day").isin(days) & (F.col("batch") <= batch_id)).groupBy("day").agg(F.count_distinct("id").alias("n"))
+        kept = None if previous is None else previous.where(~F.col("day").isin(days))
+        counts.write((recounted if kept is None else kept.unionByName(recounted)).coalesce(1), batch_id)
+
+
+def _landed_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    schema = T.StructType([*SCHEMAS[MESSAGES], T.StructField("batch", T.LongType()), T.StructField("day", T.IntegerType())])
+    return spark.read.schema(schema).parquet(table_path(landing_dir, MESSAGES))
+
+
+def landed_message_counts(spark: SparkSession, landing_dir: str, ticks: DataFrame) -> DataFrame:
+    """Per tick (``k``, ``tick``), the distinct messages received up to it. Reads
+    the messages of the ticks' own days only."""
+    ticks = ticks.select("k", "tick", _day("tick").alias("day"))
+    days = [row.day for row in ticks.select("day").distinct().collect()]
+    today = _landed_messages(spark, landing_dir).where(F.col("day").isin(days)).select("id", "received_at", "day")
+    so_far = today.join(F.broadcast(ticks), "day").where(F.col("received_at") <= F.col("tick")).groupBy("k").agg(
+        F.count_distinct("id").alias("today"))
+    # One row per day and tick: a running total over the days before each tick.
+    events = ticks.select("k", "day", F.lit(0).cast("long").alias("n"))
+    counts = _day_counts(landing_dir).read(spark)
+    if counts is not None:
+        events = events.unionByName(counts.select(F.lit(None).cast("long").alias("k"), "day", "n"))
+    earlier = F.sum("n").over(Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1))
+    totals = events.withColumn("earlier", earlier).where(F.col("k").isNotNull())
+    return totals.join(so_far, "k", "left").select(
+        "k", (F.coalesce("earlier", F.lit(0)) + F.coalesce("today", F.lit(0))).cast("long").alias("messages"))
 
 
 def start_ingest(spark: SparkSession, tables_dir: str, landing_dir: str, checkpoint_dir: str,
@@ -83,12 +137,16 @@ def start_ingest(spark: SparkSession, tables_dir: str, landing_dir: str, checkpo
                  available_now: bool = True) -> list[StreamingQuery]:
     """Stream observations and messages from ``tables_dir`` into landing
     tables under ``landing_dir``, with their declared schemas."""
+    counts = _day_counts(landing_dir)
+    landings = {
+        OBSERVATIONS: lambda df, batch_id: _land_observations(df, batch_id, landing_dir),
+        MESSAGES: lambda df, batch_id: _land_messages(df, batch_id, landing_dir, counts),
+    }
     queries = []
-    for name in (OBSERVATIONS, MESSAGES):
-        target = table_path(landing_dir, name)
+    for name, land in landings.items():
         writer = (
             stream_table(spark, tables_dir, name, max_files_per_trigger).writeStream
-            .foreachBatch(lambda df, batch_id, target=target: _land(df, batch_id, target))
+            .foreachBatch(land)
             .option("checkpointLocation", posixpath.join(checkpoint_dir, name))
         )
         if available_now:
@@ -119,26 +177,22 @@ def write_tick_files(spark: SparkSession, settings: LiveSettings, folder: str,
      .repartition("span").write.partitionBy("span").mode("overwrite").parquet(folder))
 
 
-def _manifest(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
-    path = posixpath.join(state_dir, "manifest")
-    versions = [v for v in _versions(spark, path) if v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(posixpath.join(path, f"v={versions[-1]}"))
+def _manifest(settings: LiveSettings) -> VersionedTable:
+    return VersionedTable(posixpath.join(settings.state_dir, "manifest"))
 
 
-def process_batch(ticks: DataFrame, batch_id: int, settings: LiveSettings) -> None:
+def process_batch(ticks: DataFrame, batch_id: int, settings: LiveSettings, manifest: VersionedTable) -> None:
     """Perform the writes of one micro-batch of ticks."""
     spark = ticks.sparkSession
     tables = landed_tables(spark, settings)
     batch = ticks.select("k", "tick").cache()
     try:
-        _process(spark, batch, batch_id, settings, tables)
+        _process(spark, batch, batch_id, settings, tables, manifest)
     finally:
         batch.unpersist()
 
 
-def _process(spark, batch, batch_id, settings, tables) -> None:
+def _process(spark, batch, batch_id, settings, tables, manifest) -> None:
     step = TL.refresh_micros(settings.refresh_seconds)
     # This batch's ticks and the tick before each, for the previous session.
     prev = batch.select((F.col("k") - 1).alias("k"),
@@ -154,9 +208,9 @@ def _process(spark, batch, batch_id, settings, tables) -> None:
     last = writes.groupBy("file_name").agg(F.max_by(F.struct("k", "tick", "seq", "kind", "session_id",
                                                              "started_at"), F.struct("k", "seq")).alias("w"))
     last = last.select("file_name", "w.*")
-    manifest = _manifest(spark, settings.state_dir, batch_id)
-    if manifest is not None:
-        last = last.join(manifest.select("file_name", F.col("k").alias("done_k")), "file_name", "left").where(
+    written = manifest.read(spark, before=batch_id)
+    if written is not None:
+        last = last.join(written.select("file_name", F.col("k").alias("done_k")), "file_name", "left").where(
             F.col("done_k").isNull() | (F.col("k") > F.col("done_k"))).drop("done_k")
     last = last.cache()
 
@@ -173,9 +227,12 @@ def _process(spark, batch, batch_id, settings, tables) -> None:
         F.timestamp_micros(F.unix_micros("tick") - F.lit(age)).alias("window_start"),
         F.timestamp_micros(F.unix_micros("tick") + F.lit(1)).alias("window_end"),
     )
-    all_ticks = TL.ticks(spark, settings.tick_start, settings.tick_end, settings.refresh_seconds)
-    counts = _cumulative_message_counts(tables.messages, all_ticks, settings.tick_start,
-                                        settings.refresh_seconds).join(live_ticks.select("k"), "k")
+    if settings.landing_dir is None:
+        all_ticks = TL.ticks(spark, settings.tick_start, settings.tick_end, settings.refresh_seconds)
+        counts = _cumulative_message_counts(tables.messages, all_ticks, settings.tick_start,
+                                            settings.refresh_seconds).join(live_ticks.select("k"), "k")
+    else:
+        counts = landed_message_counts(spark, settings.landing_dir, live_ticks)
     live_bodies = D.documents(tables.observations, None, windows, ["k"], ref="tick", counts=counts,
                               bucket_seconds=max(3600, int(settings.max_age_seconds)))
     live_docs = live.join(live_bodies.select("k", "body"), "k")
@@ -184,10 +241,10 @@ def _process(spark, batch, batch_id, settings, tables) -> None:
     write_documents(docs.withColumn("session_id", F.lit(0)), settings.output_dir, order=("k", "session_id"))
 
     entries = last.select("file_name", "k", "tick")
-    merged = entries if manifest is None else (
-        manifest.unionByName(entries).groupBy("file_name").agg(
+    merged = entries if written is None else (
+        written.unionByName(entries).groupBy("file_name").agg(
             F.max_by(F.struct("k", "tick"), F.col("k")).alias("m")).select("file_name", "m.*"))
-    merged.write.mode("overwrite").parquet(posixpath.join(settings.state_dir, "manifest", f"v={batch_id}"))
+    manifest.write(merged, batch_id)
     timeline.join(batch.select("k"), "k").write.mode("overwrite").parquet(
         posixpath.join(settings.state_dir, "tick_log", f"batch={batch_id}"))
     last.unpersist()
@@ -198,7 +255,8 @@ def start_live_export(spark: SparkSession, settings: LiveSettings, ticks_dir: st
     """Start the live export over the tick files in ``ticks_dir``."""
     stream = (spark.readStream.schema(TICK_SCHEMA)
               .option("maxFilesPerTrigger", ticks_per_trigger).parquet(ticks_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, settings))
+    manifest = _manifest(settings)
+    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, settings, manifest))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -208,11 +266,10 @@ def start_live_export(spark: SparkSession, settings: LiveSettings, ticks_dir: st
 def exported_files(spark: SparkSession, settings: LiveSettings) -> DataFrame:
     """The output folder: one row per file with its body and the tick of its
     last write."""
-    versions = _versions(spark, posixpath.join(settings.state_dir, "manifest"))
     files = read_documents(spark, settings.output_dir)
-    if not versions:
+    manifest = _manifest(settings).read(spark)
+    if manifest is None:
         return files.select("file_name", "body", F.lit(None).cast("timestamp").alias("written_tick"))
-    manifest = spark.read.parquet(posixpath.join(settings.state_dir, "manifest", f"v={versions[-1]}"))
     return files.join(manifest.select("file_name", F.col("tick").alias("written_tick")), "file_name", "left")
 
 

@@ -10,8 +10,11 @@ import pyarrow.parquet as pq
 from airstate.operators.latest import latest_per_aircraft
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_table
 from airstate.streaming.latest_state import read_state, start_latest_state
+from airstate.streaming.live import landed_message_counts, start_ingest
+from airstate.streaming.versions import VersionedTable
 from compare import diff
 from conftest import data_dir
+from helpers import ts
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -50,6 +53,40 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert not diff([tuple(r) for r in got], [tuple(r) for r in expected])
 
 
+def test_versions_stay_bounded(spark, scratch):
+    table = VersionedTable(os.path.join(scratch, "state"), keep=2)
+    for version in range(5):
+        table.write(spark.range(version), version)
+    assert sorted(os.listdir(table.path)) == ["v=3", "v=4"]
+    # A new run reads what the last one left and replaces only its own versions.
+    resumed = VersionedTable(table.path, keep=2)
+    assert resumed.newest(spark) == 4 and resumed.read(spark, before=4).count() == 3
+    resumed.write(spark.range(9), 5)
+    assert resumed.read(spark).count() == 9
+
+
+def test_message_totals_with_late_and_repeated_rows(spark, scratch):
+    tables_dir, landing = os.path.join(scratch, "tables"), os.path.join(scratch, "landing")
+    path = os.path.join(tables_dir, "adsb_messages.parquet")
+    read_table(spark, data_dir("sf0.001"), "adsb_snapshots").limit(1).write.parquet(
+        os.path.join(tables_dir, "adsb_snapshots.parquet"))
+    ticks = spark.createDataFrame([(0, ts("2026-04-01 00:00")), (1, ts("2026-04-02 12:00")), (2, ts("2026-04-04 00:00"))],
+                                  "k long, tick timestamp")
+
+    # Message ids and times are made up for the test.
+    def receive(rows):
+        spark.createDataFrame([(i, ts(t) if t else None, None, None, None) for i, t in rows],
+                              read_table(spark, data_dir("sf0.001"), "adsb_messages").schema).write.mode("append").parquet(path)
+        for query in start_ingest(spark, tables_dir, landing, os.path.join(scratch, "ckpt")):
+            query.awaitTermination()
+        return {r.k: r.messages for r in landed_message_counts(spark, landing, ticks).collect()}
+
+    assert receive([(1, "2026-03-31 23:59"), (2, "2026-04-02 12:00"), (3, "2026-04-02 12:01"), (4, None)]) == {0: 1, 1: 2, 2: 3}
+    # After a restart: copies of two rows, a late row, and one on a new day.
+    assert receive([(1, "2026-03-31 23:59"), (3, "2026-04-02 12:01"), (5, "2026-04-01 00:00"),
+                    (6, "2026-04-03 08:00")]) == {0: 2, 1: 3, 2: 5}
+
+
 def test_live_export_restart_equals_uninterrupted_run(spark, scratch):
     import datetime as dt
     import json
