@@ -55,6 +55,22 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _returns(items: list[int], sizes: np.ndarray) -> np.ndarray:
+    """Tokens that a bin can hand back: none, those of one piece, those of two."""
+    own = sizes[items]
+    first, second = np.triu_indices(len(own), 1)
+    return np.concatenate([[0], own, own[first] + own[second]])
+
+
+def _returned(items: list[int], k: int) -> list[int]:
+    """The pieces behind entry ``k`` of what a bin can hand back."""
+    if k <= len(items):
+        return items[k - 1:k] if k else []
+    first, second = np.triu_indices(len(items), 1)
+    k -= len(items) + 1
+    return [items[first[k]], items[second[k]]]
+
+
 def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int, passes: int = 2) -> list[list[int]]:
     """Empty as many bins as exchanges with other underfull bins can, from the
     emptiest bin on. Each pass lets every underfull bin give until no exchange
@@ -63,37 +79,40 @@ def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int, passes
     fills = np.array([sizes[b].sum() for b in bins], dtype=np.int64)
     fewest = -(-int(fills.sum()) // capacity)
     bins, left = [list(b) for b in bins], len(bins)
-    emptiest = np.argsort(fills, kind="stable").tolist()
-    for giver in emptiest * passes:
+    emptiest = np.argsort(fills, kind="stable")
+    emptiest = emptiest[fills[emptiest] < capacity]  # full bins take no part
+    returns = {int(i): _returns(bins[i], sizes) for i in emptiest}
+    for giver in emptiest.tolist() * passes:
         if left <= fewest:
             break
-        if not 0 < fills[giver] < capacity:
-            continue
-        while len(takers := [i for i in emptiest if i != giver and 0 < fills[i] < capacity]):
-            # What a taker may hand back for one piece of the giver: nothing, one piece or two.
-            offers = [(t, ()) for t in takers]
-            offers += [(t, (x,)) for t in takers for x in bins[t]]
-            offers += [(t, (x, y)) for t in takers for k, x in enumerate(bins[t]) for y in bins[t][:k]]
-            place = np.array([t for t, _ in offers])
-            back = np.array([sum(int(sizes[x]) for x in given) for _, given in offers])
+        while 0 < fills[giver] < capacity:
+            takers = emptiest[(fills[emptiest] > 0) & (fills[emptiest] < capacity) & (emptiest != giver)]
+            if not len(takers):
+                break
+            options = [returns[t] for t in takers.tolist()]
+            lengths = np.array([len(o) for o in options])
+            back = np.concatenate(options)
+            most = np.repeat(capacity - fills[takers], lengths)
+            least = np.repeat(np.maximum(fills[giver] - fills[takers], 0), lengths)
             best = (0, None, None)
-            for item in bins[giver]:
-                gain = int(sizes[item]) - back
-                good = (gain > 0) & (gain <= capacity - fills[place]) & (fills[place] + gain > fills[giver])
-                if good.any():
-                    k = int(np.where(good, gain, 0).argmax())
-                    best = max(best, (int(gain[k]), item, k), key=lambda b: b[0])
+            for size, item in {int(sizes[x]): x for x in bins[giver]}.items():
+                gain = size - back
+                gain[(gain <= least) | (gain > most)] = 0
+                k = int(gain.argmax())
+                best = max(best, (int(gain[k]), item, k), key=lambda b: b[0])
             gain, item, k = best
             if not gain:
                 break
-            taker, given = offers[k]
-            bins[giver] = [x for x in bins[giver] if x != item] + list(given)
+            ends = np.cumsum(lengths)
+            which = int(np.searchsorted(ends, k, side="right"))
+            taker = int(takers[which])
+            given = _returned(bins[taker], k - int(ends[which] - lengths[which]))
+            bins[giver] = [x for x in bins[giver] if x != item] + given
             bins[taker] = [x for x in bins[taker] if x not in given] + [item]
             fills[giver] -= gain
             fills[taker] += gain
-            if not bins[giver]:
-                break
-        left -= not bins[giver]
+            returns[giver], returns[taker] = _returns(bins[giver], sizes), _returns(bins[taker], sizes)
+            left -= not bins[giver]
     return [b for b in bins if b]
 
 
