@@ -11,8 +11,8 @@ however long the signature is.
 Signatures are cut into bands. Texts that agree in a band meet in a bucket, where
 each is compared with two centres instead of with all others; the exact
 similarity of the shingle sets decides. Further rounds compare texts of a bucket
-that still belong to different classes through new centres, until a round finds
-no new link. Identical texts are merged before all of this.
+that still belong to different classes through new centres, until two rounds in a
+row find no new link. Identical texts are merged before all of this.
 """
 
 from __future__ import annotations
@@ -124,8 +124,9 @@ def shingles(words: Column) -> Column:
 
 def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
     """Pairs of a text and a centre of its bucket that belong to different
-    classes. Each bucket has two centres, from its lowest and highest class."""
-    pick = F.struct("class", F.xxhash64("id", F.lit(turn)).alias("draw"), "id")
+    classes. Each bucket has two centres, from the first and last of its classes
+    in an order that changes with every turn."""
+    pick = F.struct(F.xxhash64("class", F.lit(turn)).alias("place"), F.xxhash64("id", F.lit(turn)).alias("draw"), "class", "id")
     centres = (buckets.groupBy("band", "key").agg(F.min(pick).alias("low"), F.max(pick).alias("high"))
                .where(F.col("low.class") != F.col("high.class")))
     met = buckets.join(centres, ["band", "key"]).select(
@@ -167,18 +168,21 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
                   .select(F.col("doc_id").alias("id"), shingles(plain_words(text_or_empty())).alias("shingles"))
                   .dropDuplicates(["id"]), "near-shingles")
 
-    links, classes, turn = None, None, 0
-    while True:
+    links, classes, turn, quiet = None, None, 0, 0
+    while quiet < 2:
         if classes is None:
             labelled = buckets.withColumn("class", F.col("id"))
         else:
             labelled = buckets.join(classes, F.col("id") == F.col("node"), "left").select(
                 "id", "band", "key", F.coalesce("component", "id").alias("class"))
         found = stored(_linked(_candidates(labelled, turn), sets, min_similarity), "near-links")
+        turn += 1
         if found.isEmpty():
-            break
+            quiet += 1
+            continue
+        quiet = 0
         links = found if links is None else links.unionByName(found)
-        classes, turn = connected_components(links), turn + 1
+        classes = connected_components(links)
     members = signed.select("doc_id", "content").join(texts.select("content", "id"), "content")
     if classes is None:
         members = members.withColumn("class_id", F.col("id"))

@@ -13,6 +13,10 @@ documents with each other:
 3. Repeats. Each block gets a suffix array. A scan with a stack walks the tree of
    its common-prefix intervals; those whose occurrences continue differently to
    the left are the maximal repeats, reported with all occurrences.
+
+A passage that very many documents set in different surroundings makes more slices
+than one block should hold. Those are dealt over several blocks, and the strings
+that are still the first in their block meet again by their digest.
 """
 
 from __future__ import annotations
@@ -169,13 +173,29 @@ def _cut_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["owner", "doc_id", "start", "content"])
 
 
+def _open_strings(slices: list[bytes], chosen: np.ndarray, spans: pd.DataFrame) -> pd.DataFrame:
+    """The strings of ``MIN_BYTES`` bytes in the chosen slices that lie in no span."""
+    rows, covered = [], {k: found for k, found in spans.groupby("k")} if len(chosen) else {}
+    for k in chosen.tolist():
+        starts = np.zeros(max(0, len(slices[k]) - MIN_BYTES + 1) + 1, dtype=np.int64)
+        if k in covered:
+            np.add.at(starts, covered[k]["low"].to_numpy(), 1)
+            np.add.at(starts, covered[k]["high"].to_numpy() - MIN_BYTES + 1, -1)
+        rows += [(k, i, i + MIN_BYTES, hashlib.md5(slices[k][i:i + MIN_BYTES]).digest())
+                 for i in np.flatnonzero(np.cumsum(starts)[:-1] == 0).tolist()]
+    return pd.DataFrame(rows, columns=["k", "low", "high", "string"])
+
+
 def _repeat_spans(block: pd.DataFrame) -> pd.DataFrame:
     """Parts of slices that repeat what a smaller document of the block has.
 
     Inner intervals come first, so a place is settled by the longest repeat that
     a smaller document shares; only places of an interval's smallest document
     wait for the next one. Where all places continue alike to the left, the
-    repeat one byte earlier covers them."""
+    repeat one byte earlier covers them.
+
+    Slices with ``cuts`` have relatives in other blocks: each of their strings
+    that no span covers is returned as well, with its digest in ``string``."""
     slices = list(block["content"])
     edges = np.cumsum([0, *map(len, slices)])
     doc_ids, spans = block["doc_id"].to_numpy(), []
@@ -195,11 +215,33 @@ def _repeat_spans(block: pd.DataFrame) -> pd.DataFrame:
         waiting[cut:] = [k for k in open_places if docs[k] == smallest]
     found = pd.DataFrame(spans, columns=["k", "low", "high"], dtype="int64")
     digests = np.array([hashlib.md5(s).digest() for s in slices], dtype=object)
-    return pd.DataFrame({"owner": block["owner"].to_numpy()[found["k"]], "digest": digests[found["k"]],
-                         "low": found["low"], "high": found["high"]})
+    found["string"] = None
+    open_strings = _open_strings(slices, np.flatnonzero(block["cuts"].notna()), found)
+    found = pd.concat([found, open_strings]) if len(open_strings) else found
+    k = found["k"].to_numpy(dtype=np.int64)
+    return pd.DataFrame({"owner": block["owner"].to_numpy()[k], "digest": digests[k], "doc_id": doc_ids[k],
+                         "low": found["low"].to_numpy(), "high": found["high"].to_numpy(), "string": found["string"].to_numpy()})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _spans_of_slices(distinct: DataFrame, block_bytes: int) -> DataFrame:
+    """``owner``, ``digest``, ``low`` and ``high`` of the parts of distinct slices
+    that a document with a smaller id also has. Blocks hold about ``block_bytes``."""
+    size = distinct.agg(F.sum(F.length("content"))).first()[0] or 0
+    large = (distinct.groupBy("owner").agg(F.floor(F.sum(F.length("content")) / block_bytes).alias("cuts"))
+             .where("cuts > 0"))
+    part = F.coalesce(F.pmod(F.xxhash64("content"), F.col("cuts") + 1), F.lit(0))
+    blocks = distinct.join(large, "owner", "left").groupBy(
+        F.pmod(F.xxhash64("owner", part), F.lit(size // block_bytes + 1)).alias("block"))
+    found = stored(blocks.applyInPandas(
+        _repeat_spans, "owner bigint, digest binary, doc_id bigint, low int, high int, string binary"), "repeat-blocks")
+    strings = found.where(F.col("string").isNotNull())
+    first = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    later = strings.join(first.where("first_id < last_id"), "string").where("doc_id > first_id")
+    spans = ["owner", "digest", "low", "high"]
+    return found.where(F.col("string").isNull()).select(*spans).unionByName(later.select(*spans))
+
+
+def repeated_spans(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``low`` and ``high`` (bytes) of passages that a document with a
     smaller id also has; they may overlap."""
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_or_empty().alias("text"))
@@ -210,9 +252,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     slices = stored(texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInPandas(
         _cut_slices, "owner bigint, doc_id bigint, start int, content binary"), "repeat-slices")
     distinct = stored(slices.groupBy("owner", "content").agg(F.min("doc_id").alias("doc_id")), "repeat-distinct")
-    size = distinct.agg(F.sum(F.length("content"))).first()[0] or 0
-    blocks = distinct.groupBy(F.pmod(F.xxhash64("owner"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
-    inner = blocks.applyInPandas(_repeat_spans, "owner bigint, digest binary, low int, high int")
+    inner = _spans_of_slices(distinct, block_bytes)
     keys = ["owner", "digest"]
     digest = F.unhex(F.md5("content")).alias("digest")
     placed = slices.select("owner", digest, F.col("doc_id"), "start", F.length("content").alias("length"))
@@ -225,7 +265,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.unionByName(partial)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every document without the passages that documents with smaller ids have.
 
     Returns ``doc_id``, ``n_bytes`` (of the whole text in UTF-8), ``n_removed``,
@@ -234,7 +274,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     an id, stay whole. Rows that repeat an id are one document that loses the
     same bytes in each. An empty table gives no rows.
     """
-    spans = stored(repeated_spans(docs), "repeat-spans").groupBy("doc_id").agg(
+    spans = stored(repeated_spans(docs, block_bytes), "repeat-spans").groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

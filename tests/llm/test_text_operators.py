@@ -100,9 +100,13 @@ def test_repeats_are_those_of_brute_force():
         assert sorted((n, sorted(p.tolist())) for n, p in maximal_repeats(slices, 3)) == expected
 
 
-def test_removed_bytes_are_those_of_brute_force(docs, empty):
-    rows, seen = by_id(remove_repeats(docs)), set()
-    for doc_id, text in enumerate(TEXTS):
+@pytest.mark.parametrize("block_bytes", [2_000_000, 300])
+def test_removed_bytes_are_those_of_brute_force(docs, empty, block_bytes):
+    # One passage in many surroundings; small blocks deal its slices over several.
+    texts = TEXTS + [f"{prose(9, 100 + i)} {BASE[300 + i % 7:500 - i % 5]} {prose(9, 200 + i)}" for i in range(40)]
+    more = docs.sparkSession.createDataFrame(list(enumerate(texts))[len(TEXTS):], "doc_id long, text string")
+    rows, seen = by_id(remove_repeats(docs.select("doc_id", "text").unionByName(more), block_bytes)), set()
+    for doc_id, text in enumerate(texts):
         data = (text or "").encode()
         strings, gone = [data[i:i + 50] for i in range(len(data) - 49)], set()
         for i, string in enumerate(strings):
@@ -111,7 +115,7 @@ def test_removed_bytes_are_those_of_brute_force(docs, empty):
         seen.update(strings)
         assert bytes(rows[doc_id].kept_bytes) == bytes(b for i, b in enumerate(data) if i not in gone)
         assert (rows[doc_id].n_bytes, rows[doc_id].n_removed) == (len(data), len(gone))
-    assert remove_repeats(empty).count() == 0
+    assert remove_repeats(empty, block_bytes).count() == 0
 
 
 def test_quality_rules_count_like_brute_force(docs, empty):
