@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame
 
 from airstate.workspace import new_folder
 
+#: Spark's setting that removes the shuffle files of a query when it has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read
-    back, so that a lost executor costs no recomputation of what led to it."""
+    back, so that a lost executor costs no recomputation of what led to it. The
+    shuffle files of the write go with it, since nothing reads them again."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -246,8 +246,8 @@ def repeated_spans(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     smaller id also has; they may overlap."""
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_or_empty().alias("text"))
     marks = texts.mapInPandas(_anchor_rows, "doc_id bigint, place int, anchor bigint")
-    owners = (marks.groupBy("anchor").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where(F.col("owner") < F.col("last")).select("anchor", "owner"))
+    owners = stored(marks.groupBy("anchor").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                    .where(F.col("owner") < F.col("last")).select("anchor", "owner"), "repeat-anchors")
     shared = marks.join(owners, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("owner", "place")).alias("shared"))
     slices = stored(texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInPandas(
         _cut_slices, "owner bigint, doc_id bigint, start int, content binary"), "repeat-slices")
