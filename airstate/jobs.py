@@ -331,6 +331,16 @@ def approx_aircraft_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_aircraft_per_day(read_tables(spark, tables_dir), FIRST_DATE, LAST_DATE, TZ, AS_OF)
 
 
+def aircraft_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken stay of each aircraft in range, with the flight ids it used."""
+    return P.aircraft_visits(spread(read_tables(spark, tables_dir).observations))
+
+
+def aircraft_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last known registration, type and description of every aircraft."""
+    return P.aircraft_registry(spread(read_tables(spark, tables_dir).observations))
+
+
 def _ts_sql(value) -> str:
     from airstate.functions.timefmt import to_micros
 

@@ -17,7 +17,7 @@ from airstate.operators import sessions as S
 from airstate.operators import timeline as TL
 from airstate.operators.intervals import join_windows, window_bounds, within_bounds
 from airstate.operators.observations import distinct_rows
-from airstate.operators.records import with_hex
+from airstate.operators.records import aircraft_records, with_hex
 from airstate.plans.exports import _bounded_observations, replay_windows
 from airstate.sources.tables import Tables
 
@@ -240,3 +240,48 @@ def session_timeline(sessions: DataFrame, tick_start, tick_end, refresh_seconds:
     tick_df = TL.ticks(sessions.sparkSession, tick_start, tick_end, refresh_seconds)
     return TL.active_sessions(sessions, tick_df, tick_start, tick_end)
 
+
+def _numbered_stays(rows: DataFrame, keys: list[str], order: list[str], begins: str, ends: str, gap: int) -> DataFrame:
+    """Add ``stay``, which grows by one wherever a row begins more than ``gap``
+    microseconds after the row before it ended."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    pause = F.unix_micros(begins) - F.unix_micros(F.lag(ends).over(in_order))
+    opened = rows.withColumn("_opens", F.when(pause <= gap, 0).otherwise(1))
+    return opened.withColumn("stay", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def aircraft_visits(observations: DataFrame, max_age_seconds: float = 60) -> DataFrame:
+    """Every unbroken stay of each aircraft in range: ``hex``, ``first_at``,
+    ``last_at``, ``observations`` (distinct ids) and ``flights`` (distinct flight
+    ids, sorted). A stay goes on while the next observation comes at most
+    ``max_age_seconds`` later.
+
+    Stays are found within each hour first and then joined across hours, so an
+    aircraft with very many rows is spread over tasks by hour.
+    """
+    gap = round(max_age_seconds * 1_000_000)
+    seen = aircraft_records(observations.where(F.col("captured_at").isNotNull()), F.col("captured_at"), keep=("id", "captured_at"))
+    hourly = seen.select("id", "captured_at", "hex", "flight",
+                         F.floor(F.unix_micros("captured_at") / 3_600_000_000).alias("hour"))
+    within = _numbered_stays(hourly, ["hex", "hour"], ["captured_at", "id"], "captured_at", "captured_at", gap)
+    # Copies of a row share its time and id, so they follow each other.
+    copy = F.lag("id").over(Window.partitionBy("hex", "hour").orderBy("captured_at", "id")) == F.col("id")
+    parts = within.withColumn("_new", F.when(copy, 0).otherwise(1)).groupBy("hex", "hour", "stay").agg(
+        F.min("captured_at").alias("begins"), F.max("captured_at").alias("ends"),
+        F.sum("_new").alias("n"), F.collect_set("flight").alias("names")).drop("stay")
+    return _numbered_stays(parts, ["hex"], ["begins"], "begins", "ends", gap).groupBy("hex", "stay").agg(
+        F.min("begins").alias("first_at"), F.max("ends").alias("last_at"), F.sum("n").alias("observations"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("flights")).drop("stay")
+
+
+def aircraft_registry(observations: DataFrame) -> DataFrame:
+    """Every aircraft ever received: ``hex``, its first and last time, and its last
+    known registration ``r``, type ``t`` and description ``desc``, each from the
+    latest row that has one (ties by the higher id)."""
+    seen = aircraft_records(observations.where(F.col("captured_at").isNotNull()), F.col("captured_at"), keep=("id", "captured_at"))
+
+    def last_known(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("captured_at", "id"))).alias(name)
+
+    return seen.groupBy("hex").agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"),
+                                   last_known("r"), last_known("t"), last_known("desc"))

@@ -24,6 +24,8 @@ def duckdb_rows(tables_dir: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
