@@ -381,6 +381,16 @@ def latest_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_state(spark, f"{folder}/state")
 
 
+def latest_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the history stream over the observations and return the latest state
+    of every aircraft as of the end of each local day of the period."""
+    from airstate.streaming.latest_state import read_state_history, start_state_history
+
+    folder = new_folder(spark, "state_history")
+    start_state_history(spark, tables_dir, folder, FIRST_DATE, TZ, max_files_per_trigger=1).awaitTermination()
+    return read_state_history(spark, folder, LAST_DATE)
+
+
 def live_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live exporter as a stream over the period's ticks and return
     the output folder: file_name, body and the tick of its last write."""

@@ -3,13 +3,14 @@ file boundaries, repeats and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from airstate.operators.latest import latest_per_aircraft
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_table
-from airstate.streaming.latest_state import read_state, start_latest_state
+from airstate.streaming.latest_state import read_state, read_state_history, start_latest_state, start_state_history
 from airstate.streaming.live import landed_message_counts, start_ingest
 from airstate.streaming.versions import VersionedTable
 from compare import diff
@@ -53,6 +54,24 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert not diff([tuple(r) for r in got], [tuple(r) for r in expected])
 
 
+def test_history_with_restart_equals_the_latest_rows_before_each_midnight(spark, scratch):
+    paths = _split(os.path.join(data_dir("odd"), "adsb_snapshots.parquet"), os.path.join(scratch, "staging"), 4)
+    tables_dir, folder = os.path.join(scratch, "tables"), os.path.join(scratch, "history")
+    landing = os.path.join(tables_dir, "adsb_snapshots.parquet")
+    os.makedirs(landing)
+    for landed in (paths[2:], paths[:2]):
+        for p in landed:
+            os.link(p, os.path.join(landing, os.path.basename(p)))
+        start_state_history(spark, tables_dir, folder, "2026-03-07", "America/New_York", 1).awaitTermination()
+    got = [tuple(r) for r in read_state_history(spark, folder, "2026-03-09").collect()]
+    rows, expected = read_table(spark, data_dir("odd"), "adsb_snapshots"), []
+    # Clocks go forward on 8 March: midnight moves from 05:00 to 04:00 UTC.
+    for day, end in ((7, "2026-03-08T05:00:00"), (8, "2026-03-09T04:00:00"), (9, "2026-03-10T04:00:00")):
+        latest = latest_per_aircraft(rows.where(rows.captured_at < ts(end))).select(*OBSERVATION_COLUMNS)
+        expected += [(dt.date(2026, 3, day), *r) for r in latest.collect()]
+    assert expected and not diff(got, expected)
+
+
 def test_versions_stay_bounded(spark, scratch):
     table = VersionedTable(os.path.join(scratch, "state"), keep=2)
     for version in range(5):
