@@ -11,8 +11,10 @@ however long the signature is.
 Signatures are cut into bands. Texts that agree in a band meet in a bucket, where
 each is compared with two centres instead of with all others; the exact
 similarity of the shingle sets decides. Further rounds compare texts of a bucket
-that still belong to different classes through new centres, until two rounds in a
-row find no new link. Identical texts are merged before all of this.
+that still belong to different classes through new centres, until a round finds no
+new link. Texts of buckets that then still hold several classes, such as texts made
+from one template, are joined on their rarest shingles, which misses no pair that is
+similar enough. Identical texts are merged before all of this.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+#: Counters that tell rare shingles from common ones.
+COUNTERS = 1 << 18
 _U = np.uint64
 
 
@@ -134,6 +138,58 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
     return met.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
 
 
+def _rare_shingles(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest shingles of every text, as many as make sure that two similar
+    texts share one.
+
+    All texts sort their shingles in one order, by how often the shingle's counter
+    was hit. ``left`` is how many shingles of the text are not before this one: two
+    texts whose first common shingle is this one share at most the smaller
+    ``left``. Shingles that no other text has are left out.
+    """
+    counter = F.explode(F.transform("shingles", lambda h: F.pmod(h, F.lit(COUNTERS)).cast("int")))
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for row in texts.select(counter.alias("counter")).groupBy("counter").count().where("count > 1").collect():
+        counts[row["counter"]] = row["count"]
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for doc, group, own in zip(batch["id"], batch["class"], batch["shingles"]):
+                own = np.asarray(own)
+                often, n = counts[own % COUNTERS], len(own)
+                order, left = np.lexsort((own, often)), np.arange(n, 0, -1)
+                use = (left >= min_similarity * n) & (often[order] > 0)
+                parts.append(pd.DataFrame({"id": doc, "class": group, "n": n, "left": left[use], "shingle": own[order][use]}))
+            if parts:
+                yield pd.concat(parts)
+
+    return texts.select("id", "class", "shingles").mapInPandas(pick, "id bigint, class bigint, n int, left int, shingle bigint")
+
+
+def _remaining(labelled: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """All pairs that may be similar enough, of texts of different classes from
+    buckets with several classes.
+
+    A pair's texts are not both in the main class of a shingle, the class of a
+    text drawn by chance, so a large class is not compared with itself.
+    """
+    mixed = labelled.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    open_texts = labelled.join(mixed, ["band", "key"], "left_semi").select("id", "class").distinct()
+    rare = stored(_rare_shingles(sets.join(open_texts, "id"), min_similarity), "near-rare")
+    # The smaller text of a similar pair has so many shingles left.
+    enough = F.col("left") >= min_similarity * (2 * F.col("n") - F.col("left"))
+    shared = rare.groupBy("shingle").agg(
+        F.min_by("class", F.xxhash64("id")).alias("main"), F.min("class").alias("low"), F.max("class").alias("high"),
+        F.bool_or(enough).alias("enough")).where("low != high and enough").select("shingle", "main")
+    known = rare.join(shared, "shingle")
+    x, y = known.where(F.col("class") != F.col("main")).alias("x"), known.alias("y")
+    most = F.least("x.left", "y.left")
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+                  & (most >= min_similarity * (F.col("x.n") + F.col("y.n") - most))).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -168,8 +224,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
                   .select(F.col("doc_id").alias("id"), shingles(plain_words(text_or_empty())).alias("shingles"))
                   .dropDuplicates(["id"]), "near-shingles")
 
-    links, classes, turn, quiet = None, None, 0, 0
-    while quiet < 2:
+    links, classes, turn, complete = None, None, 0, False
+    while not complete:
         if classes is None:
             labelled = buckets.withColumn("class", F.col("id"))
         else:
@@ -178,9 +234,10 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         found = stored(_linked(_candidates(labelled, turn), sets, min_similarity), "near-links")
         turn += 1
         if found.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+            found = stored(_linked(_remaining(labelled, sets, min_similarity), sets, min_similarity), "near-links")
+            complete = True
+            if found.isEmpty():
+                break
         links = found if links is None else links.unionByName(found)
         classes = connected_components(links)
     members = signed.select("doc_id", "content").join(texts.select("content", "id"), "content")

@@ -78,6 +78,24 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Each pair shares a few sentences besides the template that all texts have.
+    template = prose(240, 20)
+    texts = [f"{template} {prose(14, 1000 + i // 2)} {prose(24, 3000 + i)}" for i in range(600)]
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            both = len(sets[a] & sets[b])
+            if both >= 0.8 * (len(sets[a]) + len(sets[b]) - both):
+                group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group)) == 300
+    found = defaultdict(set)
+    for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.class_id].add(r.doc_id)
+    assert sorted(map(sorted, found.values())) == sorted(sorted(i for i, g in enumerate(group) if g == c) for c in set(group))
+
+
 def test_signatures_agree_as_often_as_weighted_sets_do():
     names = np.arange(1, 301, dtype=np.uint64)
     a, b = np.where(names <= 200, 3.0, 0), np.where(names > 100, 1.5, 0)
