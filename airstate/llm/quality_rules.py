@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from airstate.llm.text import let, text_or_empty, words
 
 N_BUCKETS = 10_000
-MIN_SCORE = -0.1
+#: The threshold with the fewest wrong verdicts on labelled documents that the
+#: trusted side did not hold; of equal ones, the middle of the widest gap.
+MIN_SCORE = -0.0525
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8

@@ -146,6 +146,12 @@ def test_quality_rules_count_like_brute_force(docs, empty):
     assert quality_rules(empty, bucket_weights(empty, empty, 100)).count() == 0
 
 
+def test_documents_unlike_the_trusted_ones_are_dropped(docs):
+    # Every n-gram weighs the same here, so the weight is the score.
+    for weight, kept in ((-0.07, False), (-0.04, True)):
+        assert by_id(quality_rules(docs, [weight] * 100))[0].kept == kept
+
+
 def test_tokens_match_the_library_and_decode_to_the_text(docs, empty):
     import tiktoken
     from airstate.llm.byte_bpe import SPLIT_PATTERN
