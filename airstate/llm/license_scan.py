@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,17 +20,23 @@ from pyspark.sql import functions as F
 
 from airstate.llm.text import text_or_empty
 
-#: Short licence notices by SPDX-style name.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+#: Licence notices: the SPDX-style name, the text, and the phrases of it that tell the
+#: licence from others.
+NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ["Apache License", "Version 2.0"]),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", ["Attribution 4.0"]),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0.", ["CC BY 4.0"]),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ["CC BY-NC 4.0"]),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ["CC BY-SA 4.0"]),
+    *[(f"{short}-{version}.0" if "." not in version else f"{short}-{version}",
+       f"This work is licensed under the {name}, version {version}.", [name, f"version {version}"])
+      for short, name, versions in [("GPL", "GNU General Public License", ["2", "3"]),
+                                    ("LGPL", "GNU Lesser General Public License", ["2.1", "3"]),
+                                    ("AGPL", "GNU Affero General Public License", ["3"])] for version in versions],
+    ("MIT", "Released under the MIT License.", ["MIT License"]),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+     ["Mozilla Public License", "v. 2.0"]),
+]
 GRAM_WORDS = 2
 WINDOW_GRAMS = 2
 BAND = 3
@@ -77,41 +83,63 @@ def align(template: list[str], words: list[str], shift: int, band: int = BAND) -
     return pairs[::-1]
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """One row per document and licence notice found in it.
+def _has_phrase(text: str, phrase: list[str]) -> bool:
+    """Whether the words stand in the text in a row. A version number must end
+    there too: 2.1 is not 2, but 3.0 is 3."""
+    pattern = r"(?<![^\W_])" + r"[\W_]+".join(map(re.escape, phrase)) + r"(?![^\W_])"
+    return re.search(pattern + (r"(?!\.0*[1-9])" if phrase[-1].isdigit() else ""), text) is not None
 
-    Returns ``doc_id``, ``license``, ``coverage`` (largest share of the notice's
-    words that one place matches) and ``spans`` (``start`` and ``end`` in
-    characters of every place that covers at least ``min_coverage``). Where
-    places of different notices overlap, the one with more matching words counts;
-    ties go to the first name. Null, empty and unlicensed texts give no row, and
-    repeated rows give one each. Case and punctuation do not matter.
-    """
-    templates = {name: _WORD.findall(text.lower()) for name, text in sorted((notices or NOTICES).items())}
+
+def find_licenses(notices: list[tuple[str, str, list[str]]], min_coverage: float) -> Callable[[str], dict]:
+    """A function from a text to the coverage and spans of every licence in it."""
+    templates = [(name, _WORD.findall(text.lower()), [_WORD.findall(p.lower()) for p in phrases])
+                 for name, text, phrases in sorted(notices)]
     index = defaultdict(list)
-    for name, words in templates.items():
+    for number, (_, words, _) in enumerate(templates):
         for place, gram in fingerprints(words).items():
-            index[gram].append((name, place))
+            index[gram].append((number, place))
 
     def find(text: str) -> dict[str, tuple[float, list[tuple[int, int]]]]:
-        marks = list(_WORD.finditer(text.lower()))
+        lower = text.lower()
+        marks = list(_WORD.finditer(lower))
         words = [m.group() for m in marks]
         grams = zip(*[words[k:] for k in range(GRAM_WORDS)])
-        shifts = {(name, j - i) for j, gram in enumerate(grams) if gram in index for name, i in index[gram]}
+        shifts = {(number, j - i) for j, gram in enumerate(grams) if gram in index for number, i in index[gram]}
         places = []
-        for name, shift in sorted(shifts):
-            pairs = align(templates[name], words, shift)
-            if pairs and len(pairs) >= min_coverage * len(templates[name]):
-                places.append((-len(pairs), name, pairs[0][1], pairs[-1][1]))
+        for number, shift in sorted(shifts):
+            _, template, phrases = templates[number]
+            pairs = align(template, words, shift)
+            if pairs and len(pairs) >= min_coverage * len(template):
+                low, high = pairs[0][1], pairs[-1][1]
+                # Two more characters show whether a version number goes on.
+                near = lower[marks[low].start():marks[high].end() + 2]
+                if all(_has_phrase(near, p) for p in phrases):
+                    places.append((-len(pairs), number, low, high))
         found, taken = {}, []
-        for matched, name, low, high in sorted(places):
+        for matched, number, low, high in sorted(places):
             if all(high < a or low > b for a, b in taken):
                 taken.append((low, high))
+                name, template, _ = templates[number]
                 coverage, spans = found.get(name, (0.0, []))
-                spans.append((marks[low].start(), marks[high].end()))
-                found[name] = max(coverage, -matched / len(templates[name])), sorted(spans)
+                found[name] = max(coverage, -matched / len(template)), sorted([*spans, (marks[low].start(), marks[high].end())])
         return found
 
+    return find
+
+
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, list[str]]] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """One row per document and licence notice found in it.
+
+    Returns ``doc_id``, ``license``, ``coverage`` (largest share of the notice's
+    words that one place matches) and ``spans`` (``start`` and ``end`` in
+    characters of every place that covers at least ``min_coverage`` and has the
+    phrases that tell the licence from others). Where
+    places of different notices overlap, the one with more matching words counts;
+    ties go to the first name. Null, empty and unlicensed texts give no row, and
+    repeated rows give one each. Case and punctuation do not matter.
+    """
+    find = find_licenses(notices or NOTICES, min_coverage)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(doc_id, name, coverage, [{"start": a, "end": b} for a, b in spans])

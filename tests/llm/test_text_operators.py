@@ -18,7 +18,7 @@ from airstate.llm.byte_bpe import _merge_long_word, decode, encode, merge_word,
 from airstate.llm.compression_quality import fit_quality, quality_score
 from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.language_id import fit_languages, language
-from airstate.llm.license_scan import scan_licenses
+from airstate.llm.license_scan import MIN_COVERAGE, NOTICES, find_licenses, scan_licenses
 from airstate.llm.near_dedup import dart_signature, near_duplicates
 from airstate.llm.quality_rules import bucket_weights, quality_rules
 from airstate.llm.sequence_packing import best_fit, local_search, pack_documents
@@ -222,6 +222,19 @@ def test_licenses(spark, docs, empty):
     assert scan_licenses(docs).count() == scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("notice, names", [
+    ("Released under the BSD License.", set()),
+    ("Licensed under CC BY 4.0.", {"CC-BY-4.0"}),
+    ("Licensed under CC BY-ND 4.0.", set()),
+    ("Licensed under the Apache License, Version 1.1.", set()),
+    ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", {"LGPL-2.1"}),
+    ("This work is licensed under the GNU General Public License, version 3.0.", {"GPL-3.0"})])
+def test_notices_that_differ_in_the_name_or_version(notice, names):
+    find = find_licenses(NOTICES, MIN_COVERAGE)
+    assert set(find(f"{prose(9, 1)}. {notice} {prose(9, 2)}")) == names
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     import corpus_pipeline
 
