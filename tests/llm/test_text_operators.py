@@ -18,7 +18,7 @@ from airstate.llm.byte_bpe import _merge_long_word, decode, encode, merge_word,
 from airstate.llm.compression_quality import fit_quality, quality_score
 from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.language_id import fit_languages, language
-from airstate.llm.license_scan import MIN_COVERAGE, NOTICES, find_licenses, scan_licenses
+from airstate.llm.license_scan import HEADERS, MIN_COVERAGE, all_notices, find_licenses, scan_licenses
 from airstate.llm.near_dedup import dart_signature, near_duplicates
 from airstate.llm.quality_rules import bucket_weights, quality_rules
 from airstate.llm.sequence_packing import best_fit, local_search, pack_documents
@@ -231,10 +231,25 @@ def test_licenses(spark, docs, empty):
     ("This work is licensed under the GNU Lesser General Public License, version 2.1.", {"LGPL-2.1"}),
     ("This work is licensed under the GNU General Public License, version 3.0.", {"GPL-3.0"})])
 def test_notices_that_differ_in_the_name_or_version(notice, names):
-    find = find_licenses(NOTICES, MIN_COVERAGE)
+    find = find_licenses(all_notices(), MIN_COVERAGE)
     assert set(find(f"{prose(9, 1)}. {notice} {prose(9, 2)}")) == names
 
 
+def test_whole_licenses_and_headers():
+    find = find_licenses(all_notices(), MIN_COVERAGE)
+    for name, text, _ in all_notices():
+        words = text.split()
+        if len(words) > 60:
+            words.insert(len(words) // 2, "inserted words")
+        before, body = prose(30, 1) + "\n", " ".join(words)
+        found = find(before + body + "\n" + prose(30, 2))
+        assert set(found) == {name}
+        coverage, ((start, end),) = found[name]
+        assert coverage > 0.97 and start - len(before) < 5 and len(before + body) - end < 5
+    # Two headers in a row are two places.
+    assert len(find(HEADERS[1][1] + " " + HEADERS[1][1])["Apache-2.0"][1]) == 2
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     import corpus_pipeline
 
