@@ -14,8 +14,8 @@ from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.language_id import fit_languages, language
 from airstate.llm.license_scan import scan_licenses
 from airstate.llm.near_dedup import near_duplicates
-from airstate.llm.quality_rules import bucket_weights, quality_rules
-from airstate.llm.sampling import held_out
+from airstate.llm.quality_rules import TRUSTED_ROWS, bucket_weights, quality_rules
+from airstate.llm.sampling import held_out, labelled_ids
 from airstate.llm.sequence_packing import pack_documents
 from airstate.llm.substring_dedup import remove_repeats
 from airstate.llm.text import text_or_empty
@@ -29,10 +29,10 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def judge_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base rules and n-gram likelihood verdict of every document. The trusted
-    side are all documents labelled as good."""
+    side are documents labelled as good, ``TRUSTED_ROWS`` at most."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    good = _read(spark, tables_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    return quality_rules(docs, bucket_weights(docs, docs.join(good, "doc_id", "left_semi")))
+    good = labelled_ids(_read(spark, tables_dir, "labels"), "quality", 1, TRUSTED_ROWS)
+    return quality_rules(docs, bucket_weights(docs, docs.join(F.broadcast(good), "doc_id", "left_semi")))
 
 
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

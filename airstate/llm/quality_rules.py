@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from airstate.llm.text import let, text_or_empty, words
 
 N_BUCKETS = 10_000
+#: Documents labelled as good that the trusted side holds at most. Their ids, under
+#: half a megabyte, are broadcast, so no text is shuffled to find them.
+TRUSTED_ROWS = 50_000
 #: The threshold with the fewest wrong verdicts on labelled documents that the
 #: trusted side did not hold; of equal ones, the middle of the widest gap.
 MIN_SCORE = -0.0525

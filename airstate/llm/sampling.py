@@ -12,6 +12,13 @@ def held_out(folds: int, fold: int):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def labelled_ids(labels: DataFrame, label: str, value: object, max_rows: int) -> DataFrame:
+    """``doc_id`` of at most ``max_rows`` documents labelled with ``value``, chosen
+    by a hash of the id. Small enough to broadcast."""
+    known = labels.where(F.col("doc_id").isNotNull() & (F.col(label) == F.lit(value)))
+    return known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` labelled documents for
     each value of ``label``, chosen by a hash of the id.
