@@ -10,11 +10,11 @@ whose prototype has the highest cosine with its profile.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ DIMENSIONS = 1024
 TRAINING_ROWS = 2000
 UNKNOWN = "und"
 _SYMBOLS = 4096
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 class Profiler:
