@@ -17,6 +17,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +87,6 @@ WINDOW_GRAMS = 2
 LONG_WORDS = 25
 LONG_GRAM_WORDS = 4
 LONG_WINDOW_GRAMS = 4
-#: Largest gap between hits that is aligned, in template words times band width.
-MAX_GAP = 20_000
 BAND = 3
 MIN_COVERAGE = 0.8
 _WORD = re.compile(r"[^\W_]+")
@@ -141,6 +140,26 @@ def align(template: list[str], words: list[str], shift: int, band: int = BAND) -
     return pairs[::-1]
 
 
+def common_words(template: list[str], words: list[str]) -> list[tuple[int, int]]:
+    """Matching places of the longest common sequence of words, whatever the shift."""
+    codes = {word: k for k, word in enumerate(dict.fromkeys(template))}
+    text = np.array([codes.get(word, -1) for word in words])
+    length = np.zeros((len(template) + 1, len(words) + 1), dtype=np.min_scalar_type(len(template)))
+    for i, word in enumerate(template):
+        longer = np.maximum(length[i, 1:], length[i, :-1] + (text == codes[word]))
+        np.maximum.accumulate(longer, out=length[i + 1, 1:])
+    i, j, pairs = len(template), len(words), []
+    while i and j:
+        if template[i - 1] == words[j - 1]:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+        elif length[i - 1, j] >= length[i, j - 1]:
+            i -= 1
+        else:
+            j -= 1
+    return pairs[::-1]
+
+
 def chains(hits: list[tuple[int, int]], drift: int) -> list[list[tuple[int, int]]]:
     """Hits (template place, text place), in order of the text, dealt to one chain
     per occurrence of the template. Within a chain both places grow, and their
@@ -159,8 +178,7 @@ def chains(hits: list[tuple[int, int]], drift: int) -> list[list[tuple[int, int]
 
 
 def align_chain(template: list[str], words: list[str], chain: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Matching places of the template and the text around and between the hits.
-    Wide gaps, which have no run of words in common, only match at their ends."""
+    """Matching places of the template and the text around and between the hits."""
     first, last, rest = chain[0], chain[-1], len(template) - chain[-1][0]
     stops = [(0, max(0, first[1] - first[0] - BAND)), *chain, (len(template), min(len(words), last[1] + rest + BAND))]
     pairs = []
@@ -174,9 +192,8 @@ def align_chain(template: list[str], words: list[str], chain: list[tuple[int, in
             while i < i_end and j < j_end and template[i_end - 1] == words[j_end - 1]:
                 i_end, j_end = i_end - 1, j_end - 1
                 tail.append((i_end, j_end))
-        width = abs((j_end - j) - (i_end - i)) + BAND
-        if i < i_end and j < j_end and (i_end - i) * width <= MAX_GAP:
-            pairs += [(i + a, j + b) for a, b in align(template[i:i_end], words[j:j_end], 0, width)]
+        if i < i_end and j < j_end:
+            pairs += [(i + a, j + b) for a, b in common_words(template[i:i_end], words[j:j_end])]
         pairs += tail[::-1]
     return pairs
 
