@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Distinct words that a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: Bytes from which a word is merged with a queue.
 LONG_WORD = 200
 
@@ -103,21 +104,24 @@ class Encoder(dict):
 
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """Token ids of every whole text; none for an empty one."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks)
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            found, ends = array("i"), [0]
+            for text in texts:
+                found.frombytes(encoder.encode(text.as_py() or "").tobytes())
+                ends.append(len(found))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(found, np.int32)))
 
     return ids(text)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that the ids stand for."""
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = {rank: piece for piece, rank in ranks.items()}
-        for batch in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, one.tolist())) for one in batch], dtype=object)
-
-    return joined(ids)
+    """The bytes that the ids stand for: their pieces, looked up in a literal array
+    and joined in hexadecimal."""
+    pieces = [""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece.hex()
+    table = F.split(F.lit(",".join(pieces)), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
