@@ -35,6 +35,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+#: Texts whose darts are thrown together; bounds a task's memory.
+TEXTS_AT_ONCE = 500
+#: Passes that compare the texts of a bucket with centres before the exact join.
+CENTRE_PASSES = 2
 #: Counters that tell rare shingles from common ones.
 COUNTERS = 1 << 18
 _U = np.uint64
@@ -52,52 +56,57 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> _U(11)).astype(np.float64) + 1) / 2.0**53
 
 
-def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, size: int = BANDS * ROWS) -> np.ndarray:
-    """Signature of a weighted set: ``size`` 64-bit values, 0 where it is empty.
+def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_sets: int, size: int = BANDS * ROWS) -> np.ndarray:
+    """Signatures of ``n_sets`` weighted sets, thrown for all of them at once:
+    ``size`` 64-bit values a row, 0 where a set is empty. ``owner`` is the row of
+    each element.
 
     Each element's weight is covered by layers [0, 1), [1, 2), [2, 4), [4, 8)
     and so on. Darts arrive in each layer in order of rank, at a rate in
-    proportion to its width, until the rank at which every coordinate is likely
-    to be hit; if one is not, the throw is repeated up to twice that rank.
+    proportion to its width, until the rank at which every coordinate of the set
+    is likely to be hit; where one is not, the throw is repeated up to twice that
+    rank.
     """
-    signature = np.zeros(size, dtype=np.uint64)
-    weights = np.ones(len(elements)) if weights is None else np.asarray(weights, dtype=np.float64)
-    elements, weights = elements.astype(np.uint64)[weights > 0], weights[weights > 0]
-    if len(elements) == 0:
-        return signature
-    reach = (math.log(size) + 4) / weights.sum()
-    while True:
+    signatures = np.zeros((n_sets, size), dtype=np.uint64)
+    some = weights > 0
+    elements, weights, owner = elements[some].astype(np.uint64), weights[some].astype(np.float64), owner[some]
+    totals = np.bincount(owner, weights, n_sets)
+    reach = (math.log(size) + 4) / np.where(totals > 0, totals, 1)
+    while len(elements):
         ranks, places, prints = [], [], []
         low, high = 0.0, 1.0
         while (inside := weights > low).any():
-            key, weight = _mix(elements[inside] + _U(int(high) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)), weights[inside]
+            key, weight, row = _mix(elements[inside] + _U(int(high) * 0x9E3779B97F4A7C15 & (1 << 64) - 1)), weights[inside], owner[inside]
             rank = np.zeros(len(key))
             while len(key):
                 key = _mix(key + _U(0x9E3779B97F4A7C15))
                 rank = rank - np.log(_uniform(key)) / (size * (high - low))
-                near = rank < reach
-                key, rank, weight = key[near], rank[near], weight[near]
+                near = rank < reach[row]
+                key, rank, weight, row = key[near], rank[near], weight[near], row[near]
                 dart = _mix(key ^ _U(0xD1B54A32D192ED03))
                 hit = low + _uniform(_mix(dart)) * (high - low) <= weight
                 ranks.append(rank[hit])
-                places.append((dart[hit] % _U(size)).astype(np.int64))
+                places.append(row[hit] * size + (dart[hit] % _U(size)).astype(np.int64))
                 prints.append(dart[hit] | _U(1))
             low, high = high, 2 * high
         rank, place, dart = np.concatenate(ranks), np.concatenate(places), np.concatenate(prints)
         order = np.argsort(-rank, kind="stable")
-        signature[place[order]] = dart[order]
-        if signature.all():
-            return signature
-        reach *= 2
+        signatures.reshape(-1)[place[order]] = dart[order]
+        again = (signatures == 0).any(axis=1)[owner]
+        elements, weights, owner, reach = elements[again], weights[again], owner[again], 2 * reach
+    return signatures
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray | None:
-    if shingles is None or len(shingles) == 0:
-        return None
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in dart_signature(np.asarray(shingles).view(np.uint64)).reshape(BANDS, ROWS).T:
-        keys = _mix(keys * _U(0x9E3779B97F4A7C15) + column)
-    return keys.view(np.int64)
+def _bands(sets: list[np.ndarray]) -> list[np.ndarray | None]:
+    sizes = [len(s) for s in sets]
+    if not sum(sizes):
+        return [None] * len(sets)
+    elements = np.concatenate(sets).astype(np.int64).view(np.uint64)
+    signatures = dart_signatures(elements, np.ones(len(elements)), np.repeat(np.arange(len(sets)), sizes), len(sets))
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+    for k in range(ROWS):
+        keys = _mix(keys * _U(0x9E3779B97F4A7C15) + signatures[:, k::ROWS])
+    return [own if n else None for own, n in zip(keys.view(np.int64), sizes)]
 
 
 def band_keys(shingles: Column) -> Column:
@@ -105,7 +114,10 @@ def band_keys(shingles: Column) -> Column:
     @F.pandas_udf("array<bigint>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([_bands(s) for s in batch], dtype=object)
+            found = []
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                found += _bands([() if s is None else s for s in batch[i:i + TEXTS_AT_ONCE]])
+            yield pd.Series(found, dtype=object)
 
     return keys(shingles)
 
@@ -182,12 +194,16 @@ def _remaining(labelled: DataFrame, sets: DataFrame, min_similarity: float) -> D
     shared = rare.groupBy("shingle").agg(
         F.min_by("class", F.xxhash64("id")).alias("main"), F.min("class").alias("low"), F.max("class").alias("high"),
         F.bool_or(enough).alias("enough")).where("low != high and enough").select("shingle", "main")
-    known = rare.join(shared, "shingle")
-    x, y = known.where(F.col("class") != F.col("main")).alias("x"), known.alias("y")
+    known = rare.join(shared, "shingle").withColumn("in_main", F.col("class") == F.col("main"))
+    # The smaller text of a pair stands on the left; one of the main class meets only texts of other classes.
+    small = known.where(enough).withColumn("other", F.explode(
+        F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    x, y = small.alias("x"), known.alias("y")
     most = F.least("x.left", "y.left")
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.in_main"))
+                  & (F.col("x.class") != F.col("y.class")) & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id"))
                   & (most >= min_similarity * (F.col("x.n") + F.col("y.n") - most))).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -224,26 +240,17 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
                   .select(F.col("doc_id").alias("id"), shingles(plain_words(text_or_empty())).alias("shingles"))
                   .dropDuplicates(["id"]), "near-shingles")
 
-    links, classes, turn, complete = None, None, 0, False
-    while not complete:
-        if classes is None:
-            labelled = buckets.withColumn("class", F.col("id"))
-        else:
-            labelled = buckets.join(classes, F.col("id") == F.col("node"), "left").select(
-                "id", "band", "key", F.coalesce("component", "id").alias("class"))
-        found = stored(_linked(_candidates(labelled, turn), sets, min_similarity), "near-links")
-        turn += 1
-        if found.isEmpty():
-            found = stored(_linked(_remaining(labelled, sets, min_similarity), sets, min_similarity), "near-links")
-            complete = True
-            if found.isEmpty():
-                break
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
+    classes = met.select("id", F.col("id").alias("class"))
+    for turn in range(CENTRE_PASSES + 1):
+        labelled = buckets.join(classes, "id")
+        pairs = _candidates(labelled, turn) if turn < CENTRE_PASSES else _remaining(labelled, sets, min_similarity)
+        x, y = classes.select(F.col("id").alias("a"), F.col("class").alias("x")), classes.select(F.col("id").alias("b"), F.col("class").alias("y"))
+        found = stored(_linked(pairs, sets, min_similarity).join(x, "a").join(y, "b")
+                       .select(F.col("x").alias("a"), F.col("y").alias("b")).where("a != b").distinct(), "near-links")
+        if not found.isEmpty():
+            joined = connected_components(found)
+            classes = stored(classes.join(joined, F.col("class") == F.col("node"), "left")
+                             .select("id", F.coalesce("component", "class").alias("class")), "near-classes")
     members = signed.select("doc_id", "content").join(texts.select("content", "id"), "content")
-    if classes is None:
-        members = members.withColumn("class_id", F.col("id"))
-    else:
-        members = members.join(classes, F.col("id") == F.col("node"), "left").withColumn(
-            "class_id", F.coalesce("component", "id"))
+    members = members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class", "id"))
     return members.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))

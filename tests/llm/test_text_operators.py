@@ -19,7 +19,7 @@ from airstate.llm.compression_quality import fit_quality, quality_score
 from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.language_id import fit_languages, language
 from airstate.llm.license_scan import HEADERS, MIN_COVERAGE, all_notices, find_licenses, scan_licenses
-from airstate.llm.near_dedup import dart_signature, near_duplicates
+from airstate.llm.near_dedup import dart_signatures, near_duplicates
 from airstate.llm.quality_rules import bucket_weights, quality_rules
 from airstate.llm.sequence_packing import best_fit, local_search, pack_documents
 from airstate.llm.substring_dedup import maximal_repeats, remove_repeats
@@ -100,7 +100,9 @@ def test_signatures_agree_as_often_as_weighted_sets_do():
     names = np.arange(1, 301, dtype=np.uint64)
     a, b = np.where(names <= 200, 3.0, 0), np.where(names > 100, 1.5, 0)
     a[:50] = 0.25
-    agree = (dart_signature(names, a, 4000) == dart_signature(names, b, 4000)).mean()
+    signatures = dart_signatures(np.tile(names, 2), np.concatenate([a, b]), np.repeat([0, 1], 300), 3, 4000)
+    agree = (signatures[0] == signatures[1]).mean()
+    assert not signatures[2].any()
     assert abs(agree - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
