@@ -1,7 +1,8 @@
 """Ready-to-run jobs ``(spark, tables_dir) -> DataFrame`` that apply the text
 operators, with production parameters, to a folder of Parquet tables:
-``documents`` (``doc_id``, ``text``, ``lang``, ...) and ``labels`` (``doc_id``,
-``quality``, ``toxic``)."""
+``documents`` (``doc_id``, ``text``, ``lang``, ...), ``labels`` (``doc_id``,
+``quality``, ``toxic``), ``benchmark`` (``item_id``, ``text``) and ``embeddings``
+(``vec_id``, ``embedding``)."""
 
 from __future__ import annotations
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from airstate.llm.byte_bpe import decode, encode, read_ranks
 from airstate.llm.compression_quality import fit_quality, quality_score
+from airstate.llm.embedding_dedup import near_vectors
 from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.language_id import fit_languages, language
+from airstate.llm.lexical_search import rank_documents
 from airstate.llm.license_scan import scan_licenses
 from airstate.llm.near_dedup import near_duplicates
 from airstate.llm.quality_rules import TRUSTED_ROWS, bucket_weights, quality_rules
@@ -97,3 +100,13 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document, with their coverage and spans."""
     return scan_licenses(_read(spark, tables_dir, "documents"))
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-duplicates among all embedding vectors."""
+    return near_vectors(_read(spark, tables_dir, "embeddings"))
