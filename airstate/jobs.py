@@ -391,6 +391,17 @@ def latest_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_state_history(spark, folder, LAST_DATE)
 
 
+def replay_upkeep_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the period's replay documents up to date over the streams of
+    observations and messages, and return them as of the last batch."""
+    from airstate.streaming.upkeep import ReplaySettings, replay_documents, start_replay_upkeep
+
+    folder = new_folder(spark, "replay_upkeep")
+    settings = ReplaySettings(tables_dir, f"{folder}/out", f"{folder}/state", FIRST_DATE, LAST_DATE, AS_OF, TZ, PREFIX)
+    start_replay_upkeep(spark, settings, f"{folder}/checkpoint", max_files_per_trigger=8).awaitTermination()
+    return replay_documents(spark, settings)
+
+
 def live_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live exporter as a stream over the period's ticks and return
     the output folder: file_name, body and the tick of its last write."""

@@ -112,12 +112,20 @@ def documents(observations: DataFrame, messages: DataFrame | None, windows: Data
     prepared = prepare_windows(windows.select(*keys, "window_start", "window_end", *extra),
                                bucket_seconds=bucket)
     recs = window_records(observations, windows, keys, document=True, ref=ref, prepared=prepared, **join_kw)
-    lists = aircraft_lists(recs, keys)
     if counts is None:
         if messages is None:
             counts = windows.select(*keys, F.lit(0).cast("long").alias("messages"))
         else:
             counts = window_message_counts(messages, windows, keys, prepared=prepared)
+    return assemble(recs, counts, windows, keys, ref)
+
+
+def assemble(records: DataFrame, counts: DataFrame, windows: DataFrame, keys: Sequence[str],
+             ref: str = "window_end") -> DataFrame:
+    """The documents of all ``windows`` from their aircraft ``records`` and
+    message ``counts`` (``keys`` plus ``messages``; 0 where a window is missing)."""
+    keys = list(keys)
+    lists = aircraft_lists(records, keys)
     out = windows.join(lists, keys, "left").join(counts, keys, "left")
     element = lists.schema["aircraft"].dataType.elementType
     aircraft = F.coalesce(F.col("aircraft"), F.array_compact(F.array(F.lit(None).cast(element))))

@@ -119,3 +119,11 @@ def read_documents(spark: SparkSession, folder: str, grouped: bool = False,
         found = F.concat_ws("/", F.slice(parts, -2, 2)) if grouped else F.element_at(parts, -1)
         raw = raw.join(wanted, found == F.col("_name"), "left_semi")
     return raw.select(*cols)
+
+
+def remove_documents(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Remove files that ``write_documents`` returned the names of in this run."""
+    jvm, conf = _jvm_paths(spark)
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(posixpath.join(folder, name))
+        path.getFileSystem(conf).delete(path, False)

@@ -14,20 +14,21 @@ when its ``captured_at`` is greater (ties by the higher ``id``), and maximum
 is idempotent.
 
 The history stream also keeps the latest row per group and local day. Each
-micro-batch adds a folder of its own with these rows; reading takes the latest of
-each day and carries it on until the group has a newer one. So a late row corrects
-every day for which it is the latest, and no written day is rewritten.
+micro-batch adds these rows to a log, which merges its small folders from time to
+time; reading takes the latest of each day and carries it on until the group has a
+newer one. So a late row corrects every day for which it is the latest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airstate.functions.timefmt import local_midnight, to_date
 from airstate.sources.tables import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, OBSERVATIONS, stream_table
-from airstate.streaming.versions import VersionedTable
+from airstate.streaming.versions import BatchLog, VersionedTable
 
 _ORDER = ("captured_at", "id")
 _REST = tuple(c for c in OBSERVATION_COLUMNS if c not in ("icao", *_ORDER))
@@ -78,21 +79,23 @@ def _local_day(at: Column, tz: str) -> Column:
             .when(at < local_midnight(F.date_add(utc_day, 1), tz), utc_day).otherwise(F.date_add(utc_day, 1)))
 
 
+def _days(folder: str) -> BatchLog:
+    schema = T.StructType([T.StructField("day", T.DateType()), *OBSERVATION_SCHEMA])
+    return BatchLog(f"{folder}/days", schema, lambda rows: _max_row(rows, "day"))
+
+
 def start_state_history(spark: SparkSession, tables_dir: str, folder: str, first_date, tz: str = "UTC",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that keeps ``folder/state`` (the current latest state) and
     ``folder/days`` (what ``read_state_history`` reads). Rows from before
     ``first_date`` count as seen on that date."""
-    state, days = VersionedTable(f"{folder}/state"), f"{folder}/days"
-    # An empty batch, so that a table without rows has a history too.
-    spark.createDataFrame([], OBSERVATION_SCHEMA).withColumn("day", F.lit(None).cast("date")).write.mode(
-        "overwrite").parquet(f"{days}/batch=-1")
+    state, days = VersionedTable(f"{folder}/state"), _days(folder)
 
     def add(rows: DataFrame, batch_id: int) -> None:
         latest = _max_row(rows.where(F.col("captured_at").isNotNull()).withColumn(
             "day", F.greatest(_local_day(F.col("captured_at"), tz), F.lit(to_date(first_date)))), "day")
-        latest.write.mode("overwrite").parquet(f"{days}/batch={batch_id}")
-        merge_batch(_max_row(rows.sparkSession.read.parquet(f"{days}/batch={batch_id}")), batch_id, state)
+        days.add(latest, batch_id)
+        merge_batch(_max_row(rows.where(F.col("captured_at").isNotNull())), batch_id, state)
 
     return (stream_table(spark, tables_dir, OBSERVATIONS, max_files_per_trigger).writeStream.foreachBatch(add)
             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
@@ -102,7 +105,7 @@ def read_state_history(spark: SparkSession, folder: str, last_date) -> DataFrame
     """``day`` and the whole latest row of every raw ``icao`` as of the end of each
     day, up to ``last_date``, from a group's first observation on."""
     last = F.lit(to_date(last_date))
-    latest = _max_row(spark.read.parquet(f"{folder}/days").where(F.col("day") <= last), "day")
+    latest = _max_row(_days(folder).read(spark).where(F.col("day") <= last), "day")
     following = F.lead("day").over(Window.partitionBy("icao").orderBy("day"))
     until = F.coalesce(F.date_sub(following, 1), last)
     return latest.withColumn("_days", F.sequence("day", until)).select(
