@@ -4,8 +4,9 @@ Each polling tick is a row of a tick stream (a folder of Parquet files, one
 per span of ticks, read with ``maxFilesPerTrigger``). For every micro-batch
 of ticks, ``foreachBatch``:
 
-1. finds each tick's active session and the previous tick's (a pure function
-   of the sessions table, so no in-memory state is needed);
+1. finds each tick's active session in the sessions table; the session of the
+   tick before the batch is the one that the last batch stored, so a session
+   whose end is recorded late is still left, and finalised, when it is noticed;
 2. lists the tick's writes in order: 'final' for a session just left,
    'rolling' for the active session and 'latest' for the fixed-name mirror;
 3. keeps only the last write of each file name in the batch, and only where
@@ -14,7 +15,8 @@ of ticks, ``foreachBatch``:
    ``[started_at, tick)`` for 'final', the bounded live snapshot at the tick
    for 'rolling' and 'latest';
 5. writes the files (overwriting renames), then records the new manifest
-   version and the batch's ticks in the tick log, both keyed by batch id.
+   version, the batch's last session and its ticks in the tick log, all keyed
+   by batch id.
 
 Progress lives in the stream checkpoint; the manifest and tick log live
 beside it. A batch that is run again after a failure rewrites the same
@@ -25,9 +27,10 @@ no finalisation lost or repeated.
 Observations and messages arrive as streams of their own: ingest streams
 append every micro-batch of the recorder's files to landing tables owned by
 the exporter (one folder per batch id, so a replayed batch rewrites the same
-folder). Each tick batch reads the landing tables as they are when it runs,
-as the exporter polls its database; rows that have landed by then are
-included.
+folder). Before anything else, each tick batch stores which landed batches it
+sees and a copy of the sessions table, as the exporter polls its database once
+per tick. A batch that is run again reads the same rows, whatever has landed
+since.
 
 Message totals grow with the table, so they are kept per UTC day: copies of a
 message share its time, hence distinct counts of separate days add up. An ingest
@@ -38,7 +41,7 @@ the days before it to what its own day has received so far.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,8 +54,8 @@ from airstate.operators import timeline as TL
 from airstate.operators.intervals import broadcast_if_small
 from airstate.plans.exports import _cumulative_message_counts, finalisation_documents
 from airstate.sinks.documents import read_documents, write_documents
-from airstate.sources.tables import (MESSAGES, OBSERVATIONS, SCHEMAS, Tables, read_tables, stream_table,
-                                     table_path)
+from airstate.sources.tables import (MESSAGES, OBSERVATIONS, SCHEMAS, SESSIONS, Tables, read_table, read_tables,
+                                     stream_table, table_path)
 from airstate.streaming.versions import VersionedTable
 
 # Tick files: tick number, tick instant, and the span (file) they belong to.
@@ -113,17 +116,47 @@ def _landed_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(landing_dir, MESSAGES))
 
 
-def landed_message_counts(spark: SparkSession, landing_dir: str, ticks: DataFrame) -> DataFrame:
-    """Per tick (``k``, ``tick``), the distinct messages received up to it. Reads
-    the messages of the ticks' own days only."""
+@dataclass(frozen=True)
+class Landed:
+    """The last landed batch of observations and of messages that a tick batch
+    sees (-1 for none), and the version of the message counts that goes with it."""
+
+    observations: int
+    messages: int
+    counts: int | None
+
+
+def _last_batch(spark: SparkSession, path: str) -> int:
+    """The newest batch that has landed completely in a landing table."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "batch=*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(status.getPath().getParent().getName().split("=")[1]) for status in found), default=-1)
+
+
+def landed_now(spark: SparkSession, landing_dir: str) -> Landed:
+    """What has landed so far."""
+    messages = _last_batch(spark, table_path(landing_dir, MESSAGES))
+    return Landed(_last_batch(spark, table_path(landing_dir, OBSERVATIONS)), messages,
+                  _day_counts(landing_dir).newest(spark, before=messages + 1))
+
+
+def landed_message_counts(spark: SparkSession, landing_dir: str, ticks: DataFrame, landed: Landed | None = None) -> DataFrame:
+    """Per tick (``k``, ``tick``), the distinct messages of the ``landed`` batches
+    received up to it. Reads the messages of the ticks' own days only, unless the
+    stored counts of the other days have been replaced since."""
+    landed = landed or landed_now(spark, landing_dir)
+    messages = _landed_messages(spark, landing_dir).where(F.col("batch") <= landed.messages)
     ticks = ticks.select("k", "tick", _day("tick").alias("day"))
     days = [row.day for row in ticks.select("day").distinct().collect()]
-    today = _landed_messages(spark, landing_dir).where(F.col("day").isin(days)).select("id", "received_at", "day")
+    today = messages.where(F.col("day").isin(days)).select("id", "received_at", "day")
     so_far = today.join(F.broadcast(ticks), "day").where(F.col("received_at") <= F.col("tick")).groupBy("k").agg(
         F.count_distinct("id").alias("today"))
     # One row per day and tick: a running total over the days before each tick.
     events = ticks.select("k", "day", F.lit(0).cast("long").alias("n"))
-    counts = _day_counts(landing_dir).read(spark)
+    stored = _day_counts(landing_dir)
+    counts = stored.read(spark, before=landed.messages + 1)
+    if landed.counts != stored.newest(spark, before=landed.messages + 1):
+        counts = messages.where(F.col("day").isNotNull()).groupBy("day").agg(F.count_distinct("id").alias("n"))
     if counts is not None:
         events = events.unionByName(counts.select(F.lit(None).cast("long").alias("k"), "day", "n"))
     earlier = F.sum("n").over(Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1))
@@ -155,19 +188,34 @@ def start_ingest(spark: SparkSession, tables_dir: str, landing_dir: str, checkpo
     return queries
 
 
-def landed_tables(spark: SparkSession, settings: LiveSettings) -> Tables:
+def landed_tables(spark: SparkSession, settings: LiveSettings, seen: Landed | None = None) -> Tables:
     """Sessions from the recorder's tables; observations and messages from
-    the landing tables when ingest streams feed them."""
+    the landing tables when ingest streams feed them, up to the batches ``seen``."""
     tables = read_tables(spark, settings.tables_dir)
     if settings.landing_dir is None:
         return tables
-    landed = {}
-    for name in (OBSERVATIONS, MESSAGES):
-        path = table_path(settings.landing_dir, name)
-        landed[name] = spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names)
+    seen, landed = seen or landed_now(spark, settings.landing_dir), {}
+    for name, last in ((OBSERVATIONS, seen.observations), (MESSAGES, seen.messages)):
+        schema = T.StructType([*SCHEMAS[name], T.StructField("batch", T.LongType())])
+        rows = spark.read.schema(schema).parquet(table_path(settings.landing_dir, name))
+        landed[name] = rows.where(F.col("batch") <= last).select(*SCHEMAS[name].names)
     return Tables(landed[OBSERVATIONS], tables.sessions, landed[MESSAGES])
 
 
+def _seen_by(spark: SparkSession, settings: LiveSettings, batch_id: int) -> tuple[Landed | None, DataFrame]:
+    """What a tick batch sees: the landed batches and the sessions, as they were
+    when the batch first ran."""
+    sessions = VersionedTable(posixpath.join(settings.state_dir, "sessions"))
+    landed = VersionedTable(posixpath.join(settings.state_dir, "landed"))
+    # The landed batches are stored last: with them, both are complete.
+    if landed.newest(spark, before=batch_id + 1) != batch_id:
+        sessions.write(read_table(spark, settings.tables_dir, SESSIONS).coalesce(1), batch_id)
+        now = landed_now(spark, settings.landing_dir) if settings.landing_dir else Landed(-1, -1, None)
+        landed.write(spark.createDataFrame([astuple(now)], "observations long, messages long, counts long").coalesce(1), batch_id)
+    stored = Landed(*landed.read(spark, before=batch_id + 1).first())
+    return stored if settings.landing_dir else None, sessions.read(spark, before=batch_id + 1)
+
+
 def write_tick_files(spark: SparkSession, settings: LiveSettings, folder: str,
                      ticks_per_file: int = 1440) -> None:
     """Write the ticks of the period as Parquet files of ``ticks_per_file``
@@ -184,21 +232,27 @@ def _manifest(settings: LiveSettings) -> VersionedTable:
 def process_batch(ticks: DataFrame, batch_id: int, settings: LiveSettings, manifest: VersionedTable) -> None:
     """Perform the writes of one micro-batch of ticks."""
     spark = ticks.sparkSession
-    tables = landed_tables(spark, settings)
+    seen, sessions = _seen_by(spark, settings, batch_id)
+    tables = replace(landed_tables(spark, settings, seen), sessions=sessions)
     batch = ticks.select("k", "tick").cache()
     try:
-        _process(spark, batch, batch_id, settings, tables, manifest)
+        _process(spark, batch, batch_id, settings, tables, manifest, seen)
     finally:
         batch.unpersist()
 
 
-def _process(spark, batch, batch_id, settings, tables, manifest) -> None:
+def _process(spark, batch, batch_id, settings, tables, manifest, seen) -> None:
     step = TL.refresh_micros(settings.refresh_seconds)
     # This batch's ticks and the tick before each, for the previous session.
     prev = batch.select((F.col("k") - 1).alias("k"),
                         F.timestamp_micros(F.unix_micros("tick") - F.lit(step)).alias("tick"))
     around = batch.unionByName(prev.where(F.col("k") >= 0)).distinct()
     timeline = TL.active_sessions(tables.sessions, around, settings.tick_start, settings.tick_end)
+    last_session = VersionedTable(posixpath.join(settings.state_dir, "last_session"))
+    remembered = last_session.read(spark, before=batch_id)
+    if remembered is not None:
+        k, session_id = remembered.first()
+        timeline = timeline.withColumn("session_id", F.when(F.col("k") == k, F.lit(session_id)).otherwise(F.col("session_id")))
     writes = TL.rotation(timeline, settings.write_latest).join(batch.select("k"), "k")
     named = tables.sessions.select(
         "id", "started_at", export_file_name(F.col("started_at"), settings.tz, settings.prefix).alias("file_name"))
@@ -232,7 +286,7 @@ def _process(spark, batch, batch_id, settings, tables, manifest) -> None:
         counts = _cumulative_message_counts(tables.messages, all_ticks, settings.tick_start,
                                             settings.refresh_seconds).join(live_ticks.select("k"), "k")
     else:
-        counts = landed_message_counts(spark, settings.landing_dir, live_ticks)
+        counts = landed_message_counts(spark, settings.landing_dir, live_ticks, seen)
     live_bodies = D.documents(tables.observations, None, windows, ["k"], ref="tick", counts=counts,
                               bucket_seconds=max(3600, int(settings.max_age_seconds)))
     live_docs = live.join(live_bodies.select("k", "body"), "k")
@@ -245,8 +299,9 @@ def _process(spark, batch, batch_id, settings, tables, manifest) -> None:
         written.unionByName(entries).groupBy("file_name").agg(
             F.max_by(F.struct("k", "tick"), F.col("k")).alias("m")).select("file_name", "m.*"))
     manifest.write(merged, batch_id)
-    timeline.join(batch.select("k"), "k").write.mode("overwrite").parquet(
-        posixpath.join(settings.state_dir, "tick_log", f"batch={batch_id}"))
+    log = posixpath.join(settings.state_dir, "tick_log", f"batch={batch_id}")
+    timeline.join(batch.select("k"), "k").write.mode("overwrite").parquet(log)
+    last_session.write(spark.read.parquet(log).orderBy(F.desc("k")).limit(1).select("k", "session_id"), batch_id)
     last.unpersist()
 
 

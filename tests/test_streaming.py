@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from airstate.operators.latest import latest_per_aircraft
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_table
 from airstate.streaming.latest_state import read_state, read_state_history, start_latest_state, start_state_history
-from airstate.streaming.live import landed_message_counts, start_ingest
+from airstate.streaming.live import landed_message_counts, landed_now, start_ingest
 from airstate.streaming.versions import VersionedTable
 from compare import diff
 from conftest import data_dir
@@ -98,7 +100,11 @@ def test_message_totals_with_late_and_repeated_rows(spark, scratch):
                               read_table(spark, data_dir("sf0.001"), "adsb_messages").schema).write.mode("append").parquet(path)
         for query in start_ingest(spark, tables_dir, landing, os.path.join(scratch, "ckpt")):
             query.awaitTermination()
-        return {r.k: r.messages for r in landed_message_counts(spark, landing, ticks).collect()}
+        found = landed_message_counts(spark, landing, ticks).collect()
+        # Without the stored counts of the days, they are counted again.
+        replaced = replace(landed_now(spark, landing), counts=-5)
+        assert sorted(found) == sorted(landed_message_counts(spark, landing, ticks, replaced).collect())
+        return {r.k: r.messages for r in found}
 
     assert receive([(1, "2026-03-31 23:59"), (2, "2026-04-02 12:00"), (3, "2026-04-02 12:01"), (4, None)]) == {0: 1, 1: 2, 2: 3}
     # After a restart: copies of two rows, a late row, and one on a new day.
@@ -202,3 +208,62 @@ def test_live_export_equals_batch_plans(spark, scratch):
         final_bodies = {r.file_name: json.loads(r.body) for r in E.finalisation_documents(tables, fdf).collect()}
     expected = {r.file_name: (final_bodies[r.file_name] if r.kind == "final" else rolling[r.tick]) for r in last}
     assert got == expected and len(got) > 2
+
+
+def live_folder(spark, scratch, session_rows, ticks_end):
+    """Settings over made-up tables: one aircraft seen every minute."""
+    from airstate.streaming.live import LiveSettings
+    from helpers import messages, observations, sessions
+
+    tables_dir, landing = os.path.join(scratch, "tables"), os.path.join(scratch, "landing")
+    settings = LiveSettings(tables_dir=tables_dir, output_dir=os.path.join(scratch, "out"), state_dir=os.path.join(scratch, "state"),
+                            tick_start="2026-04-01T00:00:00Z", tick_end=ticks_end, landing_dir=landing)
+
+    def record(minutes, rows, kind="AB"):
+        seen = [{"icao": f"{kind}{m:04d}", "captured_at": ts(f"2026-04-01 00:{m:02d}:00")} for m in minutes]
+        observations(spark, seen).write.mode("append").parquet(os.path.join(tables_dir, "adsb_snapshots.parquet"))
+        messages(spark, [r["captured_at"] for r in seen]).withColumn("id", F.xxhash64(F.lit(kind), "received_at")).write.mode(
+            "append").parquet(os.path.join(tables_dir, "adsb_messages.parquet"))
+        sessions(spark, rows).write.mode("overwrite").parquet(os.path.join(tables_dir, "adsb_sessions.parquet"))
+        for query in start_ingest(spark, tables_dir, landing, os.path.join(scratch, "ingest")):
+            query.awaitTermination()
+
+    record(range(6), session_rows)
+    return settings, record
+
+
+def test_a_session_whose_end_is_recorded_late_is_finalised(spark, scratch):
+    import json
+
+    from airstate.streaming.live import _manifest, exported_files, process_batch
+
+    # The session ends at 00:01:30, but the table says so only after the tick of 00:03.
+    start = ts("2026-04-01 00:00:30")
+    settings, record = live_folder(spark, scratch, [(1, start, None)], "2026-04-01T00:10:00Z")
+    for k in range(6):
+        if k == 4:
+            record([], [(1, start, ts("2026-04-01 00:01:30"))])
+        ticks = spark.createDataFrame([(k, ts(f"2026-04-01 00:0{k}:00"))], "k long, tick timestamp")
+        process_batch(ticks, k, settings, _manifest(settings))
+    files = {r.file_name: r for r in exported_files(spark, settings).collect()}
+    (final,) = [r for name, r in files.items() if name != "aircraft.json"]
+    # Everything from the start to the tick that noticed the end.
+    assert [a["hex"] for a in json.loads(final.body)["aircraft"]] == ["ab0003", "ab0002", "ab0001"]
+    assert final.written_tick.minute == 4 and files["aircraft.json"].written_tick.minute == 3
+
+
+def test_a_repeated_tick_batch_sees_what_it_saw_at_first(spark, scratch):
+    from airstate.streaming.live import _manifest, exported_files, process_batch
+
+    start = ts("2026-04-01 00:00:30")
+    settings, record = live_folder(spark, scratch, [(1, start, None)], "2026-04-01T00:10:00Z")
+    ticks = spark.createDataFrame([(5, ts("2026-04-01 00:05:00"))], "k long, tick timestamp")
+    process_batch(ticks, 0, settings, _manifest(settings))
+    before = sorted(map(tuple, exported_files(spark, settings).collect()))
+    # Another aircraft of the last minute lands before the batch is run again.
+    record([5], [(1, start, None)], "CD")
+    process_batch(ticks, 0, settings, _manifest(settings))
+    assert sorted(map(tuple, exported_files(spark, settings).collect())) == before and len(before) == 2
+    fresh = replace(settings, state_dir=os.path.join(scratch, "state2"), output_dir=os.path.join(scratch, "out2"))
+    process_batch(ticks, 0, fresh, _manifest(fresh))
+    assert all("cd0005" in r.body and '"messages":7' in r.body for r in exported_files(spark, fresh).collect())
