@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from airstate.llm.storage import stored
 from airstate.llm.text import text_or_empty
+from airstate.operators.intervals import broadcast_if_small
 
 MIN_BYTES = 50
 _GRAM = 20
@@ -91,22 +92,21 @@ def prefix_intervals(slices: list[bytes], min_bytes: int = MIN_BYTES,
     places = np.flatnonzero(ends - np.arange(len(data)) >= min_bytes)
     if len(places) < 2:
         return
-    # Ranks of prefixes of 7, 14, 28 bytes and so on, up to min_bytes.
-    padded = np.concatenate([np.frombuffer(data, np.uint8).astype(np.int64) + 1, np.zeros(2 * min_bytes, np.int64)])
-    size, length = len(data) + min_bytes, min(7, min_bytes)
-    key = np.zeros(size, np.int64)
-    for k in range(length):
-        key = key << 9 | padded[k:k + size]
-    rank = np.unique(key, return_inverse=True)[1].astype(np.int64)
+    # Hashes of prefixes of 1, 2, 4 bytes and so on, up to min_bytes, put equal
+    # prefixes together; their order among each other does not matter.
+    codes = np.frombuffer(data, np.uint8)
+    prefix_hash, length = (codes.astype(np.uint64) + _U(1)) * _U(0x9E3779B97F4A7C15), 1
     while length < min_bytes:
         step = min(length, min_bytes - length)
-        later = np.concatenate([rank[step:], np.zeros(step, np.int64)])
-        rank = np.unique(rank * (rank.max() + 1) + later, return_inverse=True)[1].astype(np.int64)
+        mixed = (prefix_hash ^ (prefix_hash >> _U(31))) * _U(0xBF58476D1CE4E5B9 + 2 * length)
+        prefix_hash = mixed[:-step] + prefix_hash[step:]
         length += step
-    order = places[np.argsort(rank[places], kind="stable")]
-    starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
+    known = prefix_hash[places]
+    sequence = np.argsort(known, kind="stable")
+    order, known = places[sequence], known[sequence]
+    starts = np.flatnonzero(np.append(True, known[1:] != known[:-1]))
     # The byte before each place; the start of a slice differs from everything.
-    before = np.where((order == 0) | (ends[order - 1] != ends[order]), -1 - order, padded[order - 1])
+    before = np.where((order == 0) | (ends[order - 1] != ends[order]), -1 - order, codes[order - 1].astype(np.int64))
     varied = np.maximum.reduceat(before, starts) != np.minimum.reduceat(before, starts)
     if documents is not None:
         owner = np.repeat(documents, [len(s) for s in slices])[order]
@@ -131,7 +131,8 @@ def prefix_intervals(slices: list[bytes], min_bytes: int = MIN_BYTES,
                     stack[-1][2] = byte
                     break
                 stack.pop()
-                yield sorted_places, first, k, prefix, byte is None
+                if prefix >= min_bytes:  # fewer only if two hashes collide
+                    yield sorted_places, first, k, prefix, byte is None
             if shared and (not stack or stack[-1][0] < shared):
                 stack.append([shared, first, byte])
 
@@ -230,7 +231,8 @@ def _spans_of_slices(distinct: DataFrame, block_bytes: int) -> DataFrame:
     large = (distinct.groupBy("owner").agg(F.floor(F.sum(F.length("content")) / block_bytes).alias("cuts"))
              .where("cuts > 0"))
     part = F.coalesce(F.pmod(F.xxhash64("content"), F.col("cuts") + 1), F.lit(0))
-    blocks = distinct.join(large, "owner", "left").groupBy(
+    # Few owners have so many bytes; broadcast, they do not gather their slices in one task.
+    blocks = distinct.join(broadcast_if_small(large), "owner", "left").groupBy(
         F.pmod(F.xxhash64("owner", part), F.lit(size // block_bytes + 1)).alias("block"))
     found = stored(blocks.applyInPandas(
         _repeat_spans, "owner bigint, digest binary, doc_id bigint, low int, high int, string binary"), "repeat-blocks")

@@ -134,7 +134,8 @@ def test_removed_bytes_are_those_of_brute_force(docs, empty, block_bytes):
                 gone.update(range(i, i + 50))
         seen.update(strings)
         assert bytes(rows[doc_id].kept_bytes) == bytes(b for i, b in enumerate(data) if i not in gone)
-        assert (rows[doc_id].n_bytes, rows[doc_id].n_removed) == (len(data), len(gone))
+        spans = sum(i - 1 not in gone for i in gone)
+        assert (rows[doc_id].n_bytes, rows[doc_id].n_removed, rows[doc_id].n_spans) == (len(data), len(gone), spans)
     assert remove_repeats(empty, block_bytes).count() == 0
 
 
