@@ -212,6 +212,8 @@ def test_languages(spark, docs, empty):
     assert all(r.found.lang_pred == r.lang and 0 <= r.found.score <= 1 for r in found.values())
     odd = {r.doc_id: r.found.lang_pred for r in docs.select("doc_id", language(prototypes, F.col("text")).alias("found")).collect()}
     assert odd[2] == odd[3] == odd[7] == "und"
+    numbers = spark.createDataFrame([("\u00bd \u00b2",), ("\u2167",), ("\u3007 12",)], "text string")
+    assert {r.found.lang_pred for r in numbers.select(language(prototypes, F.col("text")).alias("found")).collect()} == {"und"}
     assert fit_languages(empty, empty.select("doc_id", F.col("id").alias("lang"))) == {}
 
 
@@ -253,6 +255,43 @@ def test_whole_licenses_and_headers():
     assert len(find(HEADERS[1][1] + " " + HEADERS[1][1])["Apache-2.0"][1]) == 2
 
 
+def test_a_heavily_rewritten_licence_keeps_its_coverage():
+    # A third of a long stretch is replaced, and words are inserted there; all by chance, for the test.
+    find, draw = find_licenses(all_notices(), MIN_COVERAGE), random.Random(1)
+    (words,) = [text.split() for name, text, _ in all_notices() if name == "GPL-3.0" and len(text.split()) > 2000]
+    changed_words = {i for i in range(1000, 2500) if draw.random() < 1 / 3}
+    text = " ".join(("zzz " * (i % 25 == 0) if 1000 <= i < 2500 else "") + ("yyy" if i in changed_words else w) for i, w in enumerate(words))
+    coverage, spans = find(text)["GPL-3.0"]
+    assert abs(coverage - (1 - len(changed_words) / len(words))) < 0.02 and len(spans) == 1
+
+
+def test_every_stage_of_the_pipeline_takes_effect(spark, scratch):
+    import corpus_pipeline
+
+    # Texts and labels are made up: ten toxic ones, a copy, a near copy and a shared passage.
+    vile = [" ".join(f"{w} vileword" for w in prose(30, 500 + i).split()) for i in range(40)]
+    clean = [prose(120, 600 + i) for i in range(40)]
+    shared = prose(60, 700)
+    extra = [clean[0], changed(clean[1], 60), f"{prose(60, 701)} {shared}", f"{prose(60, 702)} {shared} {prose(30, 703)}"]
+    rows = [(i, t, "en", "s", len(t), "x") for i, t in enumerate(clean + vile + extra)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, _cut_text string")
+    spark.createDataFrame([(i, 1, int(i >= 40)) for i in range(70) if i % 40 < 30], "doc_id long, quality int, toxic int").write.parquet(
+        os.path.join(scratch, "labels.parquet"))
+    kept, docs = {}, table
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, scratch).collect(), table.schema)
+        kept[name] = {r.doc_id: r.text for r in docs.collect()}
+    everything = set(range(84))
+    assert set(kept["toxicity"]) == everything - set(range(40, 80))
+    assert set(kept["exact_dedup"]) == set(kept["toxicity"]) - {80}
+    assert set(kept["near_dedup"]) == set(kept["exact_dedup"]) - {81}
+    assert set(kept["substring_dedup"]) == set(kept["near_dedup"])
+    assert shared in kept["substring_dedup"][82] and shared[5:-5] not in kept["substring_dedup"][83]
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).select("doc_id").distinct().count() == len(kept["substring_dedup"])
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, table.limit(0), scratch).count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     import corpus_pipeline
 
