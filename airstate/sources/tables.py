@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -114,9 +115,16 @@ class Tables:
 
 def read_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """Read observations, sessions and messages from a folder of Parquet
-    tables named after the recorder's tables."""
+    tables named after the recorder's tables. A recorder may keep no messages;
+    without that table, documents count 0 of them."""
+    try:
+        messages = read_table(spark, tables_dir, MESSAGES)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        messages = None
     return Tables(
         observations=read_table(spark, tables_dir, OBSERVATIONS),
         sessions=read_table(spark, tables_dir, SESSIONS),
-        messages=read_table(spark, tables_dir, MESSAGES),
+        messages=messages,
     )

@@ -46,10 +46,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     cut gets the character count of what is left; bytes that no longer form a
     character are replaced. A document of which nothing is left goes."""
     cut = remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("_cut_text")).dropDuplicates(["doc_id"])
-    joined = docs.join(cut, "doc_id", "left").where(F.col("_cut_text").isNull() | (F.col("_cut_text") != ""))
-    changed = {"text": F.coalesce("_cut_text", "text"), "n_chars": F.coalesce(F.length("_cut_text").cast("long"), "n_chars")}
-    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+        "doc_id", F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("left_text")).dropDuplicates(["doc_id"]).alias("cut")
+    left = F.col("cut.left_text")
+    joined = docs.alias("docs").join(cut, F.col("docs.doc_id") == F.col("cut.doc_id"), "left").where(left.isNull() | (left != ""))
+    changed = {"text": F.coalesce(left, "docs.text"), "n_chars": F.coalesce(F.length(left).cast("long"), "docs.n_chars")}
+    return joined.select(*[changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -70,3 +70,17 @@ def test_rolling_snapshots_match_bounded_live_snapshots(spark):
     for tick, row in rolling.items():
         live = E.live_snapshot(t, tick, 300, bounded=True).first()
         assert json.loads(row.body) == json.loads(live.body), tick
+
+
+def test_a_folder_without_messages_counts_none(spark, scratch):
+    import os
+
+    from airstate.plans.exports import live_snapshot
+    from airstate.sources.tables import read_tables
+    from helpers import observations, sessions, ts
+
+    seen = [{"icao": "ABCDEF", "captured_at": ts("2026-04-01 00:00:00")}]
+    observations(spark, seen).write.parquet(os.path.join(scratch, "adsb_snapshots.parquet"))
+    sessions(spark, []).write.parquet(os.path.join(scratch, "adsb_sessions.parquet"))
+    row = live_snapshot(read_tables(spark, scratch), "2026-04-01T00:00:10Z", 60).first()
+    assert (row.messages, row.aircraft_count) == (0, 1)
