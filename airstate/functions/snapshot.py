@@ -44,9 +44,18 @@ def parse_keys(text: Column, keys: Sequence[str] = DATA_KEYS) -> Column:
     """The snapshot's values for ``keys`` as a struct of VARIANT fields, read
     in one streaming pass that skips every other key (such as long trails).
     Null, unparsable or non-object text, or text with more after one value,
-    gives null fields; a repeated key keeps its last value."""
-    return F.from_json(F.when(single_value(text), text), ", ".join(f"{k} VARIANT" for k in keys),
-                       STRICT_JSON)
+    gives a null struct; a repeated key keeps its last value.
+
+    The text is read as the first item of an array that closes with the text's
+    own hash. Exactly one value stands before that hash only if the text is one
+    value: further values move it, and text that closes the array hides it.
+    """
+    check = F.xxhash64(text)
+    fields = ", ".join(f"{k}: VARIANT" for k in keys)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_check":'), check.cast("string"), F.lit("}]")),
+                        f"ARRAY<STRUCT<{fields}, _check: BIGINT>>", STRICT_JSON)
+    # One-element array: the parsed items are used three times, but read once.
+    return F.transform(F.array(items), lambda i: F.when((F.size(i) == 2) & (F.get(i, F.lit(1))["_check"] == check), F.get(i, F.lit(0))))[0]
 
 
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")

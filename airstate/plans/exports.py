@@ -27,7 +27,7 @@ from airstate.operators import documents as D
 from airstate.operators import sessions as S
 from airstate.operators import timeline as TL
 from airstate.operators.intervals import broadcast_if_small
-from airstate.operators.latest import latest_per_aircraft
+from airstate.operators.latest import latest_per_aircraft, latest_per_tick
 from airstate.operators.observations import rolling
 from airstate.operators.records import aircraft_records
 from airstate.sources.tables import Tables
@@ -112,26 +112,22 @@ def rolling_snapshots(tables: Tables, tick_start, tick_end, refresh_seconds: flo
     spark = tables.observations.sparkSession
     tick_df = TL.ticks(spark, tick_start, tick_end, refresh_seconds)
     age = int(round(max_age_seconds * 1_000_000))
-    windows = tick_df.select(
-        "k", "tick",
-        F.timestamp_micros(F.unix_micros("tick") - F.lit(age)).alias("window_start"),
-        # Timestamps have microsecond precision: [T - age, T + 1us) is [T - age, T].
-        F.timestamp_micros(F.unix_micros("tick") + F.lit(1)).alias("window_end"),
-    )
     lo = to_micros(tick_start) - age
     hi = to_micros(tick_end) + 1
     obs = tables.observations.where(
         (F.col("captured_at") >= F.timestamp_micros(F.lit(lo)))
         & (F.col("captured_at") < F.timestamp_micros(F.lit(hi)))
     )
-    # Buckets as short as the windows: a row meets about three ticks to test.
-    bucket = max(1, int(refresh_seconds), int(max_age_seconds))
     if tables.messages is None:
         counts = tick_df.select("k", F.lit(0).cast("long").alias("messages"))
     else:
         received = tables.messages.where(F.col("received_at") <= instant(tick_end))
         counts = _cumulative_message_counts(received, tick_df, tick_start, refresh_seconds)
-    docs = D.documents(obs, None, windows, ["k"], ref="tick", counts=counts, bucket_seconds=bucket)
+    step = TL.refresh_micros(refresh_seconds)
+    latest = latest_per_tick(obs, tick_start, step, TL.tick_count(tick_start, tick_end, refresh_seconds), age)
+    tick = F.timestamp_micros(F.lit(to_micros(tick_start)) + F.col("k") * F.lit(step))
+    records = aircraft_records(latest, tick, keep=["k", "icao", "captured_at", "id"], document=True)
+    docs = D.assemble(records, counts, tick_df, ["k"], ref="tick")
     return docs.select("tick", "now", "messages", "aircraft_count", "body")
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
+from airstate.operators.latest import latest_per_tick
 from airstate.plans import exports as E
-from helpers import tables, ts
+from helpers import observations, tables, ts
 
 
 # All aircraft rows and documents in these tests are made up for the test.
@@ -72,6 +74,25 @@ def test_rolling_snapshots_match_bounded_live_snapshots(spark):
         assert json.loads(row.body) == json.loads(live.body), tick
 
 
+def test_latest_row_per_tick_equals_brute_force(spark):
+    start, minute = ts("2026-05-11 00:00:00"), dt.timedelta(minutes=1)
+    rng = random.Random(5)
+    rows = [dict(icao=rng.choice(["A", "a", "", None]), captured_at=start + dt.timedelta(seconds=rng.randrange(-9000, 200_000)))
+            for _ in range(150)]
+    rows += [dict(icao="A", captured_at=start + at) for at in (-60 * minute, 0 * minute, 0 * minute, 1439 * minute, 1440 * minute)]
+    rows.append(dict(icao="A", captured_at=None))
+    ticks, age = 3000, 60 * minute
+    expected = set()
+    for icao in ("A", "a", "", None):
+        seen = sorted((r["captured_at"], i + 1) for i, r in enumerate(rows) if r["icao"] == icao and r["captured_at"])
+        for k in range(ticks):
+            held = [i for at, i in seen if start + k * minute - age <= at <= start + k * minute]
+            if held:
+                expected.add((k, icao, held[-1]))
+    got = latest_per_tick(observations(spark, rows), start, 60_000_000, ticks, 3_600_000_000).select("k", "icao", "id").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_a_folder_without_messages_counts_none(spark, scratch):
     import os
 
