@@ -250,7 +250,9 @@ def repeated_spans(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     marks = texts.mapInPandas(_anchor_rows, "doc_id bigint, place int, anchor bigint")
     owners = stored(marks.groupBy("anchor").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                     .where(F.col("owner") < F.col("last")).select("anchor", "owner"), "repeat-anchors")
-    shared = marks.join(owners, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("owner", "place")).alias("shared"))
+    # Stored, so that the shuffled anchors are gone before the texts are shuffled.
+    shared = stored(marks.join(owners, "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("owner", "place")).alias("shared")), "repeat-shared")
     slices = stored(texts.join(shared, "doc_id").select("doc_id", "text", "shared").mapInPandas(
         _cut_slices, "owner bigint, doc_id bigint, start int, content binary"), "repeat-slices")
     distinct = stored(slices.groupBy("owner", "content").agg(F.min("doc_id").alias("doc_id")), "repeat-distinct")
