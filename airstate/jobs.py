@@ -24,6 +24,7 @@ from airstate.operators.documents import window_records
 from airstate.operators.latest import latest_per_aircraft as latest_rows
 from airstate.operators.observations import distinct_rows, in_window, rolling
 from airstate.plans import exports as E
+from airstate.plans import reception
 from airstate.plans import reports as P
 from airstate.sinks.documents import read_documents, write_documents
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables, spread, table_path
@@ -53,6 +54,9 @@ REFRESH_SECONDS = 60
 ROLLING_REFRESH_SECONDS = 60
 ROLLING_MAX_AGE_SECONDS = 60
 LATEST_NAME = "aircraft.json"
+# The receiver's site, in degrees.
+RX_LAT = 43.61
+RX_LON = -1.87
 
 
 def window_aircraft_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +345,22 @@ def aircraft_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.aircraft_registry(spread(read_tables(spark, tables_dir).observations))
 
 
+def receiver_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of over a minute in each session without any message."""
+    t = read_tables(spark, tables_dir)
+    return reception.receiver_outages(t.messages, t.sessions, AS_OF)
+
+
+def reception_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The farthest position received in every direction from the site."""
+    return reception.reception_range(spread(read_tables(spark, tables_dir).observations), RX_LAT, RX_LON)
+
+
+def close_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of aircraft that came close to each other in the air."""
+    return reception.close_encounters(spread(read_tables(spark, tables_dir).observations))
+
+
 def _ts_sql(value) -> str:
     from airstate.functions.timefmt import to_micros
 
@@ -359,6 +379,8 @@ def sql_params() -> dict[str, str]:
         "live_as_of": _ts_sql(LIVE_AS_OF),
         "live_lower": f"make_timestamptz(CAST({live_lower} AS BIGINT))",
         "tz": f"'{TZ}'",
+        "rx_lat": str(RX_LAT),
+        "rx_lon": f"({RX_LON})",
         "first_date": f"DATE '{FIRST_DATE}'",
         "last_date": f"DATE '{LAST_DATE}'",
         "replay_date": f"DATE '{REPLAY_DATE}'",
