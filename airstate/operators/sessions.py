@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstate.functions.timefmt import day_bounds, instant, to_date
-from airstate.operators.intervals import join_windows
+from airstate.operators.intervals import DEFAULT_BUCKET_SECONDS, bucketed_windows, join_windows, window_bounds, within_bounds
 
 
 def current_session(sessions: DataFrame, t) -> DataFrame:
@@ -164,7 +164,8 @@ def messages_none() -> DataFrame:
 def window_message_counts(messages: DataFrame, windows: DataFrame, keys,
                           prepared: DataFrame | None = None) -> DataFrame:
     """Distinct message ids received inside each window, every window listed
-    (0 when none; empty and inverted windows give 0)."""
+    (0 when none; empty and inverted windows give 0). Suits windows that hardly
+    overlap, as it counts a message once per window."""
     keys = list(keys)
     counted = join_windows(
         messages.select("id", "received_at"),
@@ -175,3 +176,42 @@ def window_message_counts(messages: DataFrame, windows: DataFrame, keys,
         *keys, F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")
     )
 
+
+def _segments(windows: DataFrame) -> DataFrame:
+    """The time that ``windows`` cover, cut at all their bounds and at full hours:
+    ``hour``, ``segment_start`` and ``segment_end``. Segments are disjoint."""
+    width = DEFAULT_BUCKET_SECONDS * 1_000_000
+    covered = bucketed_windows(windows).select((F.col("_bucket") * width).alias("edge"))
+    bounds = windows.where("window_start < window_end").select(
+        F.explode(F.array(F.unix_micros("window_start"), F.unix_micros("window_end"))).alias("edge"))
+    edges = covered.unionByName(bounds).distinct().withColumn("hour", F.floor(F.col("edge") / width))
+    following = F.lead("edge").over(Window.partitionBy("hour").orderBy("edge"))
+    return edges.select("hour", F.timestamp_micros("edge").alias("segment_start"),
+                        F.timestamp_micros(F.coalesce(following, (F.col("hour") + 1) * width)).alias("segment_end"))
+
+
+def overlapping_message_counts(messages: DataFrame, windows: DataFrame, keys) -> DataFrame:
+    """As ``window_message_counts``, for windows that overlap a lot.
+
+    Windows may overlap as much as they like: each message is counted once, in its
+    segment between two neighbouring window bounds, and a window's count is the
+    difference of the running totals at its end and its start. Rows with equal ids are
+    copies, so they share a segment.
+    """
+    keys = list(keys)
+    heard = within_bounds(messages.select("id", "received_at"), "received_at", window_bounds(windows))
+    counted = join_windows(heard, _segments(windows), "received_at", "segment_start", "segment_end").groupBy(
+        F.unix_micros("segment_start").alias("edge")).agg(F.count_distinct("id").alias("n"))
+    sign = F.when(F.col("window_start") < F.col("window_end"), 1).otherwise(0)
+    bounds = windows.select(F.struct(*keys).alias("window"), F.explode(F.array(
+        F.struct(F.unix_micros("window_start").alias("edge"), (-sign).alias("sign")),
+        F.struct(F.unix_micros("window_end").alias("edge"), sign.alias("sign")))).alias("bound")).select("window", "bound.*")
+    # A null sign marks a count and sorts after the bounds at its edge, which it does not belong to.
+    events = bounds.withColumn("n", F.lit(0).cast("long")).unionByName(counted, allowMissingColumns=True).withColumn(
+        "hour", F.floor(F.col("edge") / (DEFAULT_BUCKET_SECONDS * 1_000_000)))
+    # One row per hour, so the window over all of them stays small.
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy("hour").agg(F.sum("n").alias("n")).select("hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("so_far"))
+    within = Window.partitionBy("hour").orderBy("edge", F.col("sign").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    totals = events.withColumn("n", F.sum("n").over(within)).where("sign is not null").join(hours, "hour")
+    return totals.groupBy("window").agg(F.sum(F.col("sign") * (F.col("n") + F.col("so_far"))).alias("messages")).select("window.*", "messages")

@@ -137,7 +137,8 @@ def window_documents(tables: Tables, windows: DataFrame, keys: Sequence[str], as
     window without an end lasts until ``as_of``; an empty or inverted one gives
     a document without aircraft."""
     ended = windows.withColumn("window_end", F.coalesce("window_end", instant(as_of)))
-    return D.documents(tables.observations, tables.messages, ended, keys)
+    counts = None if tables.messages is None else S.overlapping_message_counts(tables.messages, ended, keys)
+    return D.documents(tables.observations, tables.messages, ended, keys, counts=counts)
 
 
 def session_export(tables: Tables, as_of, tz: str = "UTC", prefix: str = "aircraft") -> DataFrame:
