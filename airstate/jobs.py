@@ -12,6 +12,7 @@ Each job is a thin call of a plan in ``airstate.plans`` or an operator in
 from __future__ import annotations
 
 import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from airstate.plans import exports as E
 from airstate.plans import reception
 from airstate.plans import reports as P
 from airstate.sinks.documents import read_documents, write_documents
+from airstate.sources import documents as exported
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables, spread, table_path
 from airstate.workspace import new_folder
 
@@ -263,6 +265,19 @@ def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_documents(spark, folder, names=write_documents(docs, folder))
 
 
+def exported_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole-session documents to a folder and read the aircraft of its
+    files back as one flat table; files that are no documents are logged by name."""
+    docs = E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX).withColumn("started_at", F.col("window_start"))
+    folder = new_folder(spark, "exported_records")
+    write_documents(docs, folder)
+    files = read_documents(spark, folder)
+    unreadable = (row.file_name for row in exported.unreadable_documents(files).toLocalIterator())
+    for name in chain(exported.empty_files(spark, folder), unreadable):
+        log.warning("not an aircraft document: %s", name)
+    return exported.exported_records(files)
+
+
 def live_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live document at the live instant."""
     return E.live_snapshot(read_tables(spark, tables_dir), LIVE_AS_OF, LIVE_MAX_AGE_SECONDS)
