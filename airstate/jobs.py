@@ -30,7 +30,7 @@ from airstate.plans import reports as P
 from airstate.sinks.documents import read_documents, write_documents
 from airstate.sources import documents as exported
 from airstate.sources.tables import OBSERVATION_COLUMNS, read_tables, spread, table_path
-from airstate.workspace import new_folder
+from airstate.workspace import new_folder, written
 
 log = logging.getLogger("airstate")
 
@@ -240,18 +240,10 @@ def session_finalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   TZ, PREFIX)
 
 
-def _persist(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared folder and read it
-    back, so files and the returned rows come from one computation."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def session_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-session documents of every session, written as files."""
-    docs = _persist(E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX)
-                    .withColumn("started_at", F.col("window_start")), "session_export")
+    docs = written(E.session_export(read_tables(spark, tables_dir), AS_OF, TZ, PREFIX)
+                   .withColumn("started_at", F.col("window_start")), "session_export")
     write_documents(docs, new_folder(spark, "session_export_files"))
     return docs.select(*E.SESSION_DOCUMENT_COLUMNS)
 
@@ -293,7 +285,7 @@ def historical_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay one local date: documents of its non-empty session windows,
     written as files, with the number of sessions found and written logged."""
     t = read_tables(spark, tables_dir)
-    docs = _persist(E.historical_replay(t, REPLAY_DATE, TZ, AS_OF, PREFIX), "historical_replay")
+    docs = written(E.historical_replay(t, REPLAY_DATE, TZ, AS_OF, PREFIX), "historical_replay")
     write_documents(docs, new_folder(spark, "historical_replay_files"))
     found = S.day_windows(t.sessions, REPLAY_DATE, REPLAY_DATE, TZ, AS_OF).count()
     log.info("replay of %s (%s): %d session(s) found, %d document(s) written",
@@ -312,7 +304,7 @@ def historical_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every local date of the period in one run, written as files
     grouped by day."""
     t = read_tables(spark, tables_dir)
-    docs = _persist(E.historical_backfill(t, FIRST_DATE, LAST_DATE, TZ, AS_OF, PREFIX), "historical_backfill")
+    docs = written(E.historical_backfill(t, FIRST_DATE, LAST_DATE, TZ, AS_OF, PREFIX), "historical_backfill")
     write_documents(docs, new_folder(spark, "historical_backfill_files"), group="day")
     windows = S.day_windows(t.sessions, FIRST_DATE, LAST_DATE, TZ, AS_OF)
     days = S.local_days(spark, FIRST_DATE, LAST_DATE, TZ, AS_OF)

@@ -31,6 +31,7 @@ from airstate.operators.latest import latest_per_aircraft, latest_per_tick
 from airstate.operators.observations import rolling
 from airstate.operators.records import aircraft_records
 from airstate.sources.tables import Tables
+from airstate.workspace import written
 
 SESSION_DOCUMENT_COLUMNS = (
     "session_id", "file_name", "window_start", "window_end", "now", "messages",
@@ -226,8 +227,8 @@ def session_finalisation(tables: Tables, tick_start, tick_end, refresh_seconds:
     session closed or was replaced: window from the session start up to that
     tick (``ended_at`` is ignored, so rows of the next session may be in)."""
     writes = live_writes(tables, tick_start, tick_end, refresh_seconds, tz, prefix, False)
-    # A few rows per session, derived from the whole tick timeline: kept in
-    # memory so the size check and the joins that read them do not recompute
-    # the timeline.
-    finals = writes.where(F.col("kind") == "final").cache()
+    # A few rows per session, derived from the whole tick timeline: written
+    # once so the size check and the joins that read them do not recompute the
+    # timeline.
+    finals = written(writes.where(F.col("kind") == "final"), "final_writes")
     return finalisation_documents(tables, finals)

@@ -12,7 +12,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,3 +35,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job, under the shared folder."""
     return posixpath.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it
+    back, so everything that uses it comes from one computation."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
