@@ -17,7 +17,7 @@ from airstate.llm.exact_dedup import exact_duplicates
 from airstate.llm.near_dedup import near_duplicates
 from airstate.llm.sequence_packing import pack_documents
 from airstate.llm.storage import stored
-from airstate.llm.substring_dedup import remove_repeats
+from airstate.llm.substring_dedup import with_cuts
 from airstate.llm.text import text_or_empty
 from airstate.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from airstate.sources.tables import table_path
@@ -45,12 +45,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Documents without passages that earlier documents have. A text that was
     cut gets the character count of what is left; bytes that no longer form a
     character are replaced. A document of which nothing is left goes."""
-    cut = remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("left_text")).dropDuplicates(["doc_id"]).alias("cut")
-    left = F.col("cut.left_text")
-    joined = docs.alias("docs").join(cut, F.col("docs.doc_id") == F.col("cut.doc_id"), "left").where(left.isNull() | (left != ""))
-    changed = {"text": F.coalesce(left, "docs.text"), "n_chars": F.coalesce(F.length(left).cast("long"), "docs.n_chars")}
-    return joined.select(*[changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
+    left = F.when(F.col("cut.n_removed") > 0, F.make_valid_utf8(F.col("cut.kept_bytes").cast("string")))
+    cut = with_cuts(docs).withColumn("left_text", left).where(F.col("left_text").isNull() | (F.col("left_text") != ""))
+    changed = {"text": F.coalesce("left_text", "text"), "n_chars": F.coalesce(F.length("left_text").cast("long"), "n_chars")}
+    return cut.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

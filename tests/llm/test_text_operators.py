@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from airstate.llm.license_scan import HEADERS, MIN_COVERAGE, all_notices, find_l
 from airstate.llm.near_dedup import dart_signatures, near_duplicates
 from airstate.llm.quality_rules import bucket_weights, quality_rules
 from airstate.llm.sequence_packing import best_fit, local_search, pack_documents
-from airstate.llm.substring_dedup import maximal_repeats, remove_repeats
+from airstate.llm.substring_dedup import _packed_anchors, _shared_anchors, anchors, maximal_repeats, remove_repeats, with_cuts
 from airstate.llm.toxicity import fit_toxicity, score_toxicity
 
 RANDOM = random.Random(11)
@@ -120,6 +121,35 @@ def test_repeats_are_those_of_brute_force():
         assert sorted((n, sorted(p.tolist())) for n, p in maximal_repeats(slices, 3)) == expected
 
 
+def test_packed_anchors_are_small_and_find_all_shared_ones():
+    texts = [f"{prose(60, 300 + i)} {BASE[:200 + 10 * i]} {prose(60, 400 + i)}" for i in range(30)]
+    doc_ids = [2**40 - 7 * i for i in range(30)]
+    frame = pd.DataFrame({"doc_id": doc_ids, "text": texts})
+    packed = pd.concat(_packed_anchors(iter([frame[:11], frame[11:]]), 5))
+    places, owners = [], defaultdict(set)
+    for doc_id, text in zip(doc_ids, texts):
+        for place, code in zip(*(x.tolist() for x in anchors(text.encode()))):
+            places.append((doc_id, place, code))
+            owners[code].add(doc_id)
+    assert packed["packed"].map(len).sum() == 17 * len(places)
+    found = pd.concat(_shared_anchors(rows) for _, rows in packed.groupby("bucket"))
+    assert sorted(found.itertuples(index=False, name=None)) == sorted(
+        (doc_id, min(owners[code]), place) for doc_id, place, code in places if len(owners[code]) > 1)
+
+
+def test_cut_documents_keep_their_columns_and_meet_their_spans_in_one_join(spark, capsys):
+    from corpus_pipeline import cut_repeats
+
+    docs = spark.createDataFrame([(1, BASE[:300], "a"), (2, BASE[:300], "b"), (2, BASE[:300], "c"), (None, None, "d")],
+                                 "doc_id long, text string, source string")
+    cut = with_cuts(docs)
+    assert sorted((r.source, r.text, r.cut.n_removed) for r in cut.collect() if r.text) == [
+        ("a", BASE[:300], 0), ("b", BASE[:300], 300), ("c", BASE[:300], 300)]
+    corpus = docs.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "source")
+    cut_repeats(spark, corpus, "").explain("simple")
+    assert len(re.findall(r"\w+Join ", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize("block_bytes", [2_000_000, 300])
 def test_removed_bytes_are_those_of_brute_force(docs, empty, block_bytes):
     # One passage in many surroundings; small blocks deal its slices over several.
