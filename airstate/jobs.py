@@ -56,6 +56,8 @@ REFRESH_SECONDS = 60
 ROLLING_REFRESH_SECONDS = 60
 ROLLING_MAX_AGE_SECONDS = 60
 LATEST_NAME = "aircraft.json"
+# Size of the files that one batch of a stream over recorded tables reads.
+BATCH_BYTES = 1 << 30
 # The receiver's site, in degrees.
 RX_LAT = 43.61
 RX_LON = -1.87
@@ -405,7 +407,7 @@ def latest_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     folder = new_folder(spark, "latest_state")
     query = start_latest_state(spark, tables_dir, f"{folder}/state", f"{folder}/checkpoint",
-                               max_files_per_trigger=1)
+                               max_bytes_per_trigger=BATCH_BYTES)
     query.awaitTermination()
     return read_state(spark, f"{folder}/state")
 

@@ -72,8 +72,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of the Parquet files that land in it.
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a stream of the Parquet files that land in it, in batches of
+    at most so many files or of about so many bytes.
 
     A table stored as a single file is matched by a one-file glob, because a
     file stream source watches folders.
@@ -82,6 +83,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if os.path.isdir(path):
         return reader.parquet(path)
     glob = path[:-1] + "[" + path[-1] + "]"

@@ -1,14 +1,14 @@
 """A table of every aircraft's latest observed state, kept up to date from
 the observation stream.
 
-The stream is aggregated per raw ``icao`` (nulls form one group) with
-``max(struct(captured_at, id, ...))``: Structured Streaming keeps the running
-maximum in its checkpointed state store, and each micro-batch emits only the
-groups it changed (update mode). ``foreachBatch`` merges those rows into the
-state table, written as one version folder per batch: version N is version
-N-1 merged with batch N. A batch that is run again after a failure rewrites
-the same version from the same inputs, so restarts never change the result.
-Only the last few versions are kept.
+Each micro-batch is reduced to its latest row per raw ``icao`` (nulls form one
+group) with ``max(struct(captured_at, id, ...))``. ``foreachBatch`` merges those
+rows into the state table, written as one version folder per batch: version N is
+version N-1 merged with batch N. The table itself is the only state, so nothing is
+kept twice. A batch that is run again after a failure rewrites the same version from
+the same inputs, so restarts never change the result. Only the last few versions are
+kept. Every batch writes the whole table, so batches should be large: cut them by
+bytes rather than by files where many files wait.
 Late and repeated rows need no special care: a row replaces the state only
 when its ``captured_at`` is greater (ties by the higher ``id``), and maximum
 is idempotent.
@@ -39,10 +39,9 @@ def _max_row(df: DataFrame, *keys: str) -> DataFrame:
         *keys, "icao", "_m.*").select(*keys, *OBSERVATION_COLUMNS)
 
 
-def latest_updates(stream: DataFrame) -> DataFrame:
-    """Per raw icao, the latest row seen so far (rows without a timestamp
-    never enter)."""
-    return _max_row(stream.where(F.col("captured_at").isNotNull()))
+def latest_updates(rows: DataFrame) -> DataFrame:
+    """Per raw icao, the latest of the rows (those without a timestamp never enter)."""
+    return _max_row(rows.where(F.col("captured_at").isNotNull()))
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
@@ -51,20 +50,20 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
 
 
 def merge_batch(updates: DataFrame, batch_id: int, state: VersionedTable) -> None:
-    """Merge one micro-batch of changed groups into the state table."""
+    """Merge the latest rows of one micro-batch into the state table."""
     previous = state.read(updates.sparkSession, before=batch_id)
     state.write(updates if previous is None else _max_row(previous.unionByName(updates)), batch_id)
 
 
 def start_latest_state(spark: SparkSession, tables_dir: str, state_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start the upsert stream over the observation files of ``tables_dir``."""
-    stream = stream_table(spark, tables_dir, OBSERVATIONS, max_files_per_trigger)
+    stream = stream_table(spark, tables_dir, OBSERVATIONS, max_files_per_trigger, max_bytes_per_trigger)
     state = VersionedTable(state_path)
     writer = (
-        latest_updates(stream).writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, state))
+        stream.writeStream
+        .foreachBatch(lambda rows, batch_id: merge_batch(latest_updates(rows), batch_id, state))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -56,6 +56,17 @@ def test_stream_with_restart_equals_batch(spark, scratch):
     assert not diff([tuple(r) for r in got], [tuple(r) for r in expected])
 
 
+def test_waiting_files_are_merged_in_few_batches(spark, scratch):
+    paths = _split(os.path.join(data_dir("odd"), "adsb_snapshots.parquet"), os.path.join(scratch, "tables", "adsb_snapshots.parquet"), 6)
+    state = os.path.join(scratch, "state")
+    query = start_latest_state(spark, os.path.join(scratch, "tables"), state, os.path.join(scratch, "checkpoint"), max_bytes_per_trigger=1 << 30)
+    query.awaitTermination()
+    assert len(paths) == 6 and os.listdir(state) == ["v=0"]
+    assert not query.lastProgress["stateOperators"]
+    expected = latest_per_aircraft(read_table(spark, data_dir("odd"), "adsb_snapshots").where("captured_at is not null"))
+    assert not diff([tuple(r) for r in read_state(spark, state).collect()], [tuple(r) for r in expected.select(*OBSERVATION_COLUMNS).collect()])
+
+
 def test_history_with_restart_equals_the_latest_rows_before_each_midnight(spark, scratch):
     paths = _split(os.path.join(data_dir("odd"), "adsb_snapshots.parquet"), os.path.join(scratch, "staging"), 4)
     tables_dir, folder = os.path.join(scratch, "tables"), os.path.join(scratch, "history")
