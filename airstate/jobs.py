@@ -418,7 +418,7 @@ def latest_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from airstate.streaming.latest_state import read_state_history, start_state_history
 
     folder = new_folder(spark, "state_history")
-    start_state_history(spark, tables_dir, folder, FIRST_DATE, TZ, max_files_per_trigger=1).awaitTermination()
+    start_state_history(spark, tables_dir, folder, FIRST_DATE, TZ, max_bytes_per_trigger=BATCH_BYTES).awaitTermination()
     return read_state_history(spark, folder, LAST_DATE)
 
 

@@ -84,7 +84,7 @@ def _days(folder: str) -> BatchLog:
 
 
 def start_state_history(spark: SparkSession, tables_dir: str, folder: str, first_date, tz: str = "UTC",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that keeps ``folder/state`` (the current latest state) and
     ``folder/days`` (what ``read_state_history`` reads). Rows from before
     ``first_date`` count as seen on that date."""
@@ -96,7 +96,7 @@ def start_state_history(spark: SparkSession, tables_dir: str, folder: str, first
         days.add(latest, batch_id)
         merge_batch(_max_row(rows.where(F.col("captured_at").isNotNull())), batch_id, state)
 
-    return (stream_table(spark, tables_dir, OBSERVATIONS, max_files_per_trigger).writeStream.foreachBatch(add)
+    return (stream_table(spark, tables_dir, OBSERVATIONS, max_files_per_trigger, max_bytes_per_trigger).writeStream.foreachBatch(add)
             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
 
 

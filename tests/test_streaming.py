@@ -85,6 +85,17 @@ def test_history_with_restart_equals_the_latest_rows_before_each_midnight(spark,
     assert expected and not diff(got, expected)
 
 
+def test_history_reads_waiting_files_in_few_batches(spark, scratch):
+    tables_dir, folder = os.path.join(scratch, "tables"), os.path.join(scratch, "history")
+    _split(os.path.join(data_dir("odd"), "adsb_snapshots.parquet"), os.path.join(tables_dir, "adsb_snapshots.parquet"), 4)
+    start_state_history(spark, tables_dir, folder, "2026-03-07", max_bytes_per_trigger=1 << 30).awaitTermination()
+    assert os.listdir(os.path.join(folder, "days")) == ["batch=0"]
+    whole = os.path.join(scratch, "whole")
+    start_state_history(spark, data_dir("odd"), whole, "2026-03-07").awaitTermination()
+    got, expected = ([tuple(r) for r in read_state_history(spark, f, "2026-03-09").collect()] for f in (folder, whole))
+    assert expected and not diff(got, expected)
+
+
 def test_versions_stay_bounded(spark, scratch):
     table = VersionedTable(os.path.join(scratch, "state"), keep=2)
     for version in range(5):
