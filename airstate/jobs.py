@@ -429,7 +429,7 @@ def replay_upkeep_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     folder = new_folder(spark, "replay_upkeep")
     settings = ReplaySettings(tables_dir, f"{folder}/out", f"{folder}/state", FIRST_DATE, LAST_DATE, AS_OF, TZ, PREFIX)
-    start_replay_upkeep(spark, settings, f"{folder}/checkpoint", max_files_per_trigger=8).awaitTermination()
+    start_replay_upkeep(spark, settings, f"{folder}/checkpoint", max_bytes_per_trigger=BATCH_BYTES).awaitTermination()
     return replay_documents(spark, settings)
 
 

@@ -128,7 +128,8 @@ class ReplayUpkeep:
 
 
 def start_replay_upkeep(spark: SparkSession, settings: ReplaySettings, checkpoint: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start keeping ``settings.output_dir`` up to date, one folder per local day.
 
     A document that loses its last aircraft, because a later row of the aircraft has
@@ -137,7 +138,7 @@ def start_replay_upkeep(spark: SparkSession, settings: ReplaySettings, checkpoin
     upkeep.fix_windows(spark)
 
     def whole(name: str, alias: str, other: str) -> DataFrame:
-        rows = stream_table(spark, settings.tables_dir, name, max_files_per_trigger)
+        rows = stream_table(spark, settings.tables_dir, name, max_files_per_trigger, max_bytes_per_trigger)
         return rows.select(F.struct(*rows.columns).alias(alias), F.lit(None).alias(other))
 
     observations = whole(OBSERVATIONS, "observation", "message")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -29,7 +30,7 @@ def files(folder: str) -> dict[str, tuple[str, int]]:
 def test_upkeep_with_late_and_repeated_rows_and_a_restart_equals_the_backfill(spark, scratch):
     tables_dir = os.path.join(scratch, "tables")
     os.makedirs(tables_dir)
-    os.link(os.path.join(data_dir("odd"), "adsb_sessions.parquet"), os.path.join(tables_dir, "adsb_sessions.parquet"))
+    shutil.copyfile(os.path.join(data_dir("odd"), "adsb_sessions.parquet"), os.path.join(tables_dir, "adsb_sessions.parquet"))
 
     def land(name: str, part: str, low: float, high: float) -> None:
         rows = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet"))
@@ -63,6 +64,21 @@ def test_upkeep_with_late_and_repeated_rows_and_a_restart_equals_the_backfill(sp
     assert files(settings.output_dir) == before
 
 
+def test_upkeep_reads_waiting_files_in_few_batches(spark, scratch):
+    tables_dir = os.path.join(scratch, "tables")
+    for name in ("adsb_sessions", "adsb_snapshots", "adsb_messages"):
+        os.makedirs(os.path.join(tables_dir, f"{name}.parquet"))
+        rows = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet"))
+        for k in range(3):
+            pq.write_table(rows.slice(k * len(rows) // 3, (k + 1) * len(rows) // 3 - k * len(rows) // 3), os.path.join(tables_dir, f"{name}.parquet", f"{k}.parquet"))
+    settings = ReplaySettings(tables_dir, os.path.join(scratch, "out"), os.path.join(scratch, "state"), "2026-03-03", "2026-03-05", "2026-05-01T00:00:00Z")
+    start_replay_upkeep(spark, settings, os.path.join(scratch, "checkpoint"), max_bytes_per_trigger=1 << 30).awaitTermination()
+    assert os.listdir(os.path.join(scratch, "state", "documents")) == ["batch=0"]
+    docs = E.historical_backfill(read_tables(spark, tables_dir), settings.first_date, settings.last_date, settings.tz, settings.as_of)
+    expected = sorted(map(tuple, docs.drop("started_at").collect()))
+    assert expected and sorted(map(tuple, replay_documents(spark, settings).collect())) == expected
+
+
 def test_logs_stay_bounded_and_batches_can_be_repeated(spark, scratch):
     schema = spark.range(1).schema
     log = BatchLog(os.path.join(scratch, "log"), schema, lambda rows: rows.distinct(), merge_every=3)
