@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from airstate.llm.conversation_tree import conversation_tree
-from airstate.llm.embedding_dedup import build_layers, near_vectors, search
+from airstate.llm.embedding_dedup import _walk, _with_orphans, build_layers, near_vectors, search
 from airstate.llm.lexical_search import rank_documents
 
 
@@ -98,3 +98,12 @@ def test_searches_find_the_neighbours(group):
         found[query, node] = True
     expected = table @ table.T >= 0.9
     assert (found & expected).sum() > 0.98 * expected.sum() > 7000 * 0.98
+
+
+def test_walks_reach_vectors_that_no_other_links_to():
+    angles = np.array([0, 0.1, 0.2, 0.05, 0.06, 1.5])
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32)
+    # Nobody links to the fourth and fifth vector, whose nearest is the first.
+    links = np.array([[1, 2], [0, 2], [1, 0], [0, 1], [0, 1], [2, 1]])
+    _, _, found = _walk(vectors, _with_orphans(links), vectors[:1], np.array([[2]]), 2, 0.9)
+    assert sorted(found.tolist()) == [0, 1, 2, 3, 4]
