@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from airstate.llm.license_scan import HEADERS, MIN_COVERAGE, all_notices, find_l
 from airstate.llm.near_dedup import MIN_SIMILARITY, _remaining, dart_signatures, near_duplicates, parity_marks, plain_words, shingles
 from airstate.llm.quality_rules import bucket_weights, quality_rules
 from airstate.llm.sequence_packing import best_fit, local_search, pack_documents
-from airstate.llm.substring_dedup import _packed_anchors, _shared_anchors, anchors, maximal_repeats, remove_repeats, with_cuts
+from airstate.llm.substring_dedup import _packed_anchors, _shared_anchors, anchors, maximal_repeats, prefix_intervals, remove_repeats, with_cuts
 from airstate.llm.toxicity import fit_toxicity, score_toxicity
 
 RANDOM = random.Random(11)
@@ -156,6 +157,16 @@ def test_repeats_are_those_of_brute_force():
         assert sorted((n, sorted(p.tolist())) for n, p in maximal_repeats(slices, 3)) == expected
 
 
+def test_repeats_need_little_memory_for_each_byte():
+    slices = [prose(400, seed).encode() for seed in range(300)]
+    tracemalloc.start()
+    try:
+        assert not list(prefix_intervals(slices, documents=np.arange(300)))
+        assert tracemalloc.get_traced_memory()[1] < 64 * sum(map(len, slices))
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_anchors_are_small_and_find_all_shared_ones():
     texts = [f"{prose(60, 300 + i)} {BASE[:200 + 10 * i]} {prose(60, 400 + i)}" for i in range(30)]
     doc_ids = [2**40 - 7 * i for i in range(30)]
@@ -182,7 +193,9 @@ def test_cut_documents_keep_their_columns_and_meet_their_spans_in_one_join(spark
         ("a", BASE[:300], 0), ("b", BASE[:300], 300), ("c", BASE[:300], 300)]
     corpus = docs.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "source")
     cut_repeats(spark, corpus, "").explain("simple")
-    assert len(re.findall(r"\w+Join ", capsys.readouterr().out)) == 1
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\w+Join ", plan)) == 1
+    assert plan.count("ArrowEvalPython") == 1  # every text is cut once
 
 
 @pytest.mark.parametrize("block_bytes", [2_000_000, 300])
